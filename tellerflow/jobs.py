@@ -12,6 +12,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tellerflow.plans import analytics as A
 from tellerflow.plans import reports as R
 from tellerflow.plans.warehouse import star_schema
 from tellerflow.sources.feeds import read_feeds
@@ -91,3 +92,94 @@ def dim_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fact_transaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse(spark, tables_dir)["fact_transaction"]
+
+
+# Analytics over the warehouse.
+
+def period_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.period_growth(warehouse(spark, tables_dir)["fact_transaction"])
+
+
+def branch_rank_in_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    w = warehouse(spark, tables_dir)
+    return A.branch_rank_in_region(w["fact_transaction"], w["dim_branches"])
+
+
+def digital_share_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    w = warehouse(spark, tables_dir)
+    return A.digital_share_weekly(w["fact_transaction"], w["dim_channels"])
+
+
+def customer_360(spark: SparkSession, tables_dir: str) -> DataFrame:
+    w = warehouse(spark, tables_dir)
+    return A.customer_360(w["fact_transaction"], w["dim_customers"], w["dim_accounts"])
+
+
+def account_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.account_activity_summary(warehouse(spark, tables_dir)["fact_transaction"])
+
+
+def inactive_account_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    w = warehouse(spark, tables_dir)
+    return A.inactive_account_activity(w["fact_transaction"], w["dim_accounts"])
+
+
+def fraud_rate_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    w = warehouse(spark, tables_dir)
+    return A.fraud_rate_by_channel(w["fact_transaction"], w["dim_channels"])
+
+
+def fraud_by_type_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    w = warehouse(spark, tables_dir)
+    return A.fraud_by_type_segment(w["fact_transaction"], w["dim_customers"])
+
+
+def hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.hourly_profile(warehouse(spark, tables_dir)["fact_transaction"])
+
+
+def amount_segment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.amount_segment_mix(warehouse(spark, tables_dir)["fact_transaction"])
+
+
+def failure_rate_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    w = warehouse(spark, tables_dir)
+    return A.failure_rate_by_channel(w["fact_transaction"], w["dim_channels"])
+
+
+def holiday_vs_business_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    w = warehouse(spark, tables_dir)
+    return A.holiday_vs_business_day(w["fact_transaction"], w["dim_date"])
+
+
+def product_yearly_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    w = warehouse(spark, tables_dir)
+    return A.product_yearly_pivot(w["fact_transaction"], w["dim_accounts"])
+
+
+def registration_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    w = warehouse(spark, tables_dir)
+    return A.registration_cohorts(w["fact_transaction"], w["dim_customers"])
+
+
+def daily_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.daily_running_totals(warehouse(spark, tables_dir)["fact_transaction"])
+
+
+def region_channel_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    w = warehouse(spark, tables_dir)
+    return A.region_channel_rollup(w["fact_transaction"], w["dim_branches"], w["dim_channels"])
+
+
+def currency_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    w = warehouse(spark, tables_dir)
+    return A.currency_exposure(w["fact_transaction"], w["dim_accounts"])
+
+
+def customer_account_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    w = warehouse(spark, tables_dir)
+    return A.customer_account_mix(w["dim_customers"], w["dim_accounts"])
+
+
+def unusual_amount_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.unusual_amount_alerts(warehouse(spark, tables_dir)["fact_transaction"])
