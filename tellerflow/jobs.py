@@ -13,9 +13,10 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tellerflow.plans import analytics as A
+from tellerflow.plans import audits as Q
 from tellerflow.plans import reports as R
 from tellerflow.plans.warehouse import star_schema
-from tellerflow.sources.feeds import read_feeds
+from tellerflow.sources.feeds import read_feed, read_feeds
 
 AS_OF = _dt.date(2026, 1, 1)
 
@@ -183,3 +184,38 @@ def customer_account_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unusual_amount_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.unusual_amount_alerts(warehouse(spark, tables_dir)["fact_transaction"])
+
+
+# Feed audits.
+
+def check_primary_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.primary_key_report(read_feeds(spark, tables_dir))
+
+
+def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.foreign_key_report(read_feeds(spark, tables_dir))
+
+
+def duplicate_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.duplicate_row_report(read_feeds(spark, tables_dir))
+
+
+def balance_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.balance_consistency(read_feed(spark, tables_dir, "transactions"))
+
+
+def code_format_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.code_format(read_feeds(spark, tables_dir))
+
+
+def fraud_label_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    f = read_feeds(spark, tables_dir)
+    return Q.fraud_label_audit(f["fraud_labels"], f["transactions"])
+
+
+def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.late_arrivals(read_feed(spark, tables_dir, "transactions"))
+
+
+def velocity_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.velocity_alerts(read_feed(spark, tables_dir, "transactions"))
