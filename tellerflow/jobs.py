@@ -12,10 +12,17 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tellerflow import schemas as S
 from tellerflow.plans import analytics as A
 from tellerflow.plans import audits as Q
+from tellerflow.plans import load as L
 from tellerflow.plans import reports as R
+from tellerflow.plans import updates as U
+from tellerflow.plans import warehouse as W
+from tellerflow.plans.sql_files import MONTHLY_BRANCH_TYPE_SQL_PATH, run_sql_path
 from tellerflow.plans.warehouse import star_schema
+from tellerflow.sources import store
+from tellerflow.sources.csv import read_csv_text, write_csv
 from tellerflow.sources.feeds import read_feed, read_feeds
 
 AS_OF = _dt.date(2026, 1, 1)
@@ -72,27 +79,27 @@ def repeated_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dim_branches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return warehouse(spark, tables_dir)["dim_branches"]
+    return _built_table(spark, tables_dir, "dim_branches")
 
 
 def dim_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return warehouse(spark, tables_dir)["dim_channels"]
+    return _built_table(spark, tables_dir, "dim_channels")
 
 
 def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return warehouse(spark, tables_dir)["dim_date"]
+    return _built_table(spark, tables_dir, "dim_date")
 
 
 def dim_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return warehouse(spark, tables_dir)["dim_customers"]
+    return _built_table(spark, tables_dir, "dim_customers")
 
 
 def dim_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return warehouse(spark, tables_dir)["dim_accounts"]
+    return _built_table(spark, tables_dir, "dim_accounts")
 
 
 def fact_transaction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return warehouse(spark, tables_dir)["fact_transaction"]
+    return _built_table(spark, tables_dir, "fact_transaction")
 
 
 # Analytics over the warehouse.
@@ -219,3 +226,102 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def velocity_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.velocity_alerts(read_feed(spark, tables_dir, "transactions"))
+
+
+# Jobs that write.  Each call writes under its own new folder inside the
+# cluster's shared work folder and returns what it wrote, read back.
+
+def _fresh_root(spark: SparkSession, job: str) -> str:
+    return store.new_run(store.job_root(spark, job), "job")
+
+
+def _stage_one(spark: SparkSession, tables_dir: str, spec) -> DataFrame:
+    run_dir = store.new_run(store.job_root(spark, spec.staging))
+    staged = L.stage_feed(spark, read_feed(spark, tables_dir, spec), spec, run_dir)
+    store.commit(spark, run_dir)
+    return staged
+
+
+def stage_branches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _stage_one(spark, tables_dir, S.BRANCHES)
+
+
+def stage_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _stage_one(spark, tables_dir, S.CHANNELS)
+
+
+def stage_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _stage_one(spark, tables_dir, S.CALENDAR)
+
+
+def stage_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _stage_one(spark, tables_dir, S.CUSTOMERS)
+
+
+def stage_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _stage_one(spark, tables_dir, S.ACCOUNTS)
+
+
+def stage_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _stage_one(spark, tables_dir, S.TRANSACTIONS)
+
+
+def stage_fraud_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _stage_one(spark, tables_dir, S.FRAUD_LABELS)
+
+
+def stage_all_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.stage_all_feeds(spark, read_feeds(spark, tables_dir, S.LOAD_FEEDS),
+                             _fresh_root(spark, "stage_all_feeds"))
+
+
+def build_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.build_counts(spark, read_feeds(spark, tables_dir, S.LOAD_FEEDS),
+                          _fresh_root(spark, "build_star_schema"), AS_OF)
+
+
+def load_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.load_warehouse(spark, read_feeds(spark, tables_dir, S.LOAD_FEEDS),
+                            _fresh_root(spark, "load_warehouse"), AS_OF)
+
+
+def refresh_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = _fresh_root(spark, "refresh_reports")
+    run = L.build_from_feeds(spark, read_feeds(spark, tables_dir, S.LOAD_FEEDS), root, AS_OF)
+    return L.refresh_reports(spark, run, root)
+
+
+def create_warehouse_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage the feeds, then create whichever of the 13 tables are still absent."""
+    run_dir = store.new_run(store.job_root(spark, "create_warehouse_tables"))
+    L.stage_feeds(spark, read_feeds(spark, tables_dir, S.LOAD_FEEDS), run_dir)
+    return L.create_tables(spark, run_dir)
+
+
+def _built_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    root = _fresh_root(spark, name)
+    run = L.build_from_feeds(spark, read_feeds(spark, tables_dir, S.LOAD_FEEDS), root, AS_OF,
+                             tables=[name])
+    return store.read_table(spark, run, name)
+
+
+def apply_transaction_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    staged_tx = W.staged(read_feeds(spark, tables_dir, (S.TRANSACTIONS,)), S.TRANSACTIONS)
+    updates = read_feed(spark, tables_dir, S.TRANSACTION_UPDATES)
+    return U.apply_transaction_updates(spark, staged_tx, updates,
+                                       _fresh_root(spark, "apply_transaction_updates"))
+
+
+def export_fact_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fact = warehouse(spark, tables_dir)["fact_transaction"]
+    out = f"{_fresh_root(spark, 'export_fact_csv')}/fact_transaction_csv"
+    write_csv(fact, out)
+    return read_csv_text(spark, out, S.FACT_TRANSACTION.names, na_tokens=("",), multiline=True)
+
+
+def run_sql_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the packaged monthly branch-type summary SQL over staging and warehouse views."""
+    feeds = read_feeds(spark, tables_dir, S.LOAD_FEEDS)
+    views = {s.staging: W.staged(feeds, s) for s in S.LOAD_FEEDS}
+    views.update(star_schema(feeds, AS_OF))
+    return run_sql_path(spark, MONTHLY_BRANCH_TYPE_SQL_PATH, views)

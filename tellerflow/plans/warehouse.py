@@ -262,3 +262,24 @@ DIM_DATE_SQL = WAREHOUSE_SQL_WITH + "SELECT * FROM dim_date"
 DIM_CUSTOMERS_SQL = WAREHOUSE_SQL_WITH + "SELECT * FROM dim_customers"
 DIM_ACCOUNTS_SQL = WAREHOUSE_SQL_WITH + "SELECT * FROM dim_accounts"
 FACT_TRANSACTION_SQL = WAREHOUSE_SQL_WITH + "SELECT * FROM fact_transaction"
+
+# The fact as headed CSV text: fixed forms for numbers, dates, times and flags.
+EXPORT_FACT_CSV_SQL = WAREHOUSE_SQL_WITH + """
+SELECT CAST(transaction_id AS VARCHAR) AS transaction_id, transaction_code,
+       CAST(account_id AS VARCHAR) AS account_id, CAST(customer_id AS VARCHAR) AS customer_id,
+       CAST(branch_id AS VARCHAR) AS branch_id, CAST(channel_id AS VARCHAR) AS channel_id,
+       CAST(date_id AS VARCHAR) AS date_id,
+       strftime(transaction_at, '%Y-%m-%d %H:%M:%S') ||
+         CASE WHEN microsecond(transaction_at) % 1000000 = 0 THEN ''
+              ELSE '.' || rtrim(lpad(CAST(microsecond(transaction_at) % 1000000 AS VARCHAR), 6, '0'), '0')
+         END AS transaction_at,
+       transaction_type, CAST(amount AS VARCHAR) AS amount,
+       CAST(balance_before AS VARCHAR) AS balance_before,
+       CAST(balance_after AS VARCHAR) AS balance_after, status, reference_no,
+       CASE WHEN is_fraud THEN 'True' ELSE 'False' END AS is_fraud, fraud_type,
+       CAST(fraud_score AS VARCHAR) AS fraud_score,
+       CAST(transaction_hour AS VARCHAR) AS transaction_hour,
+       CASE WHEN is_weekend_transaction THEN 'True' ELSE 'False' END AS is_weekend_transaction,
+       amount_segment, CASE WHEN is_success THEN 'True' ELSE 'False' END AS is_success
+FROM fact_transaction
+"""
