@@ -15,6 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tellerflow import schemas as S
 from tellerflow.plans import analytics as A
 from tellerflow.plans import audits as Q
+from tellerflow.plans import calendar as CAL
+from tellerflow.plans import customers as CU
+from tellerflow.plans import estimates as E
+from tellerflow.plans import fraud_model as FM
 from tellerflow.plans import load as L
 from tellerflow.plans import reports as R
 from tellerflow.plans import updates as U
@@ -325,3 +329,39 @@ def run_sql_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     views = {s.staging: W.staged(feeds, s) for s in S.LOAD_FEEDS}
     views.update(star_schema(feeds, AS_OF))
     return run_sql_path(spark, MONTHLY_BRANCH_TYPE_SQL_PATH, views)
+
+
+# Estimates, samples, linkage, calendar and the fraud model.
+
+def approx_daily_distinct_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.approx_daily_distinct_customers(read_feed(spark, tables_dir, S.TRANSACTIONS))
+
+
+def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.approx_amount_quantiles(warehouse(spark, tables_dir)["fact_transaction"])
+
+
+def approx_heavy_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    feeds = read_feeds(spark, tables_dir, (S.TRANSACTIONS,))
+    return E.approx_heavy_accounts(W.staged(feeds, S.TRANSACTIONS))
+
+
+def sample_transactions_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    feeds = read_feeds(spark, tables_dir, (S.TRANSACTIONS,))
+    return E.sample_by_status(W.staged(feeds, S.TRANSACTIONS), fraction=0.01, seed=42)
+
+
+def customer_contact_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    feeds = read_feeds(spark, tables_dir, (S.CUSTOMERS,))
+    return CU.customer_contact_groups(W.staged(feeds, S.CUSTOMERS))
+
+
+def gen_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    holidays = CAL.holidays_from_calendar(read_feed(spark, tables_dir, S.CALENDAR))
+    return CAL.gen_calendar(spark, _dt.date(2023, 1, 1), _dt.date(2025, 12, 31), holidays)
+
+
+def fraud_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store.shared_root(spark)  # checkpoints need the cluster's checkpoint folder
+    w = warehouse(spark, tables_dir)
+    return FM.fraud_classifier(w["fact_transaction"], w["dim_channels"])
