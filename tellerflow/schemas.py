@@ -52,6 +52,14 @@ class FeedSpec:
         types = dict(self.columns)
         return {c: types[c] for c in self.casts}
 
+    def text_cast_map(self) -> dict[str, T.DataType]:
+        """Casts for a text (CSV) delivery: integers keep their type, and money is
+        read as an unbounded numeric, decimal(38,18)."""
+        out = {}
+        for c, t in self.cast_map().items():
+            out[c] = T.DecimalType(38, 18) if isinstance(t, T.DecimalType) else t
+        return out
+
 
 def _feed(feed, staging, key, cols, casts=None):
     cols = tuple(cols)
