@@ -27,7 +27,8 @@ from tellerflow.plans.sql_files import MONTHLY_BRANCH_TYPE_SQL_PATH, run_sql_pat
 from tellerflow.plans.warehouse import star_schema
 from tellerflow.sources import store
 from tellerflow.sources.csv import read_csv_text, write_csv
-from tellerflow.sources.feeds import read_feed, read_feeds
+from tellerflow.sources.feeds import feed_path, read_feed, read_feeds
+from tellerflow.streaming import transactions as ST
 
 AS_OF = _dt.date(2026, 1, 1)
 
@@ -365,3 +366,48 @@ def fraud_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     store.shared_root(spark)  # checkpoints need the cluster's checkpoint folder
     w = warehouse(spark, tables_dir)
     return FM.fraud_classifier(w["fact_transaction"], w["dim_channels"])
+
+
+# Stream jobs: each reads its feed as a file stream, runs until caught up,
+# and returns the state it maintains.
+
+def _stream_root(spark: SparkSession, job: str) -> str:
+    return _fresh_root(spark, job)
+
+
+def _tx_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ST.file_stream(spark, feed_path(tables_dir, "transactions"), S.TRANSACTIONS.schema)
+
+
+def stream_stage_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ST.stage_transactions_stream(spark, _tx_stream(spark, tables_dir),
+                                        _stream_root(spark, "stream_stage_transactions"))
+
+
+def stream_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ST.daily_totals_stream(spark, _tx_stream(spark, tables_dir),
+                                  _stream_root(spark, "stream_daily_totals"))
+
+
+def stream_channel_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ST.channel_hourly_stream(spark, _tx_stream(spark, tables_dir),
+                                    _stream_root(spark, "stream_channel_hourly"))
+
+
+def stream_fraud_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    labels = W.staged(read_feeds(spark, tables_dir, (S.FRAUD_LABELS,)), S.FRAUD_LABELS)
+    return ST.fraud_alerts_stream(spark, _tx_stream(spark, tables_dir), labels,
+                                  _stream_root(spark, "stream_fraud_alerts"))
+
+
+def stream_velocity_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ST.velocity_alerts_stream(spark, _tx_stream(spark, tables_dir),
+                                     _stream_root(spark, "stream_velocity_alerts"))
+
+
+def stream_apply_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    staged_tx = W.staged(read_feeds(spark, tables_dir, (S.TRANSACTIONS,)), S.TRANSACTIONS)
+    updates = ST.file_stream(spark, feed_path(tables_dir, "transaction_updates"),
+                             S.TRANSACTION_UPDATES.schema)
+    return ST.apply_updates_stream(spark, staged_tx, updates,
+                                   _stream_root(spark, "stream_apply_updates"))

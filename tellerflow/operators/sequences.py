@@ -48,6 +48,29 @@ def prefix_max_before(df: DataFrame, order_col: str, value_col: str, out_col: st
             .drop("_block", "_carry"))
 
 
+def window_counts(own: DataFrame, look: DataFrame, entity: str, width_micros: int) -> DataFrame:
+    """Count, for each ``own`` row, rows in ``[t, t + width)`` of its entity.
+
+    Both inputs carry ``entity``, ``_us`` (microseconds) and ``_bucket``
+    (``_us // width``).  ``look`` holds the rows that may fall in windows
+    starting in their previous bucket; they are copied there before counting.
+    """
+    mine = own.withColumn("_own", F.lit(True))
+    ahead = look.withColumn("_bucket", F.col("_bucket") - 1).withColumn("_own", F.lit(False))
+    w = (Window.partitionBy(entity, "_bucket").orderBy("_us")
+         .rangeBetween(0, width_micros - 1))
+    return (mine.unionByName(ahead, allowMissingColumns=True)
+            .withColumn("_n", F.count(F.lit(1)).over(w))
+            .filter(F.col("_own")).drop("_own"))
+
+
+def best_window(counted: DataFrame, entity: str, ts_col: str) -> DataFrame:
+    """Per entity: the largest ``_n`` and the earliest start reaching it, as a struct."""
+    return counted.groupBy(entity).agg(
+        F.max(F.struct(F.col("_n"), (-F.col("_us")).alias("_neg"),
+                       F.col(ts_col).alias("_start"))).alias("_best"))
+
+
 def max_rows_in_window(df: DataFrame, entity: str, ts_micros: str | Column,
                        width_micros: int, ts_col: str) -> DataFrame:
     """Per entity: the largest count of rows in ``[t, t + width)`` and the earliest such t.
@@ -58,18 +81,7 @@ def max_rows_in_window(df: DataFrame, entity: str, ts_micros: str | Column,
     us = F.col(ts_micros) if isinstance(ts_micros, str) else ts_micros
     base = df.select(F.col(entity), F.col(ts_col), us.alias("_us"))
     base = base.withColumn("_bucket", F.floor(F.col("_us") / F.lit(width_micros)).cast("long"))
-    own = base.withColumn("_own", F.lit(True))
-    # Each row is also a late member of the window starting in the bucket before.
-    look = (base.withColumn("_bucket", F.col("_bucket") - 1)
-            .withColumn("_own", F.lit(False)))
-    both = own.unionByName(look)
-    w = (Window.partitionBy(entity, "_bucket").orderBy("_us")
-         .rangeBetween(0, width_micros - 1))
-    counted = (both.withColumn("_n", F.count(F.lit(1)).over(w))
-               .filter(F.col("_own")))
-    best = (counted.groupBy(entity)
-            .agg(F.max(F.struct(F.col("_n"), (-F.col("_us")).alias("_neg"),
-                                F.col(ts_col).alias("_start"))).alias("_best")))
+    best = best_window(window_counts(base, base, entity, width_micros), entity, ts_col)
     return best.select(entity, F.col("_best._n").alias("max_in_window"),
                        F.col("_best._start").alias("window_start"))
 

@@ -53,6 +53,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._Path(path)))
 
+    def is_dir(self, path: str) -> bool:
+        p = self._Path(path)
+        return bool(self._fs.exists(p) and self._fs.getFileStatus(p).isDirectory())
+
     def subdirs(self, path: str) -> list[str]:
         p = self._Path(path)
         if not self._fs.exists(p):
