@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tellerflow import schemas as S
 from tellerflow.functions import columns as C
 from tellerflow.operators.keys import stage_by_key
+from tellerflow.sources.feeds import LazyTables
 
 
 def _text(spec: S.TableSpec, name: str, expr: Column | None = None) -> Column:
@@ -130,9 +131,11 @@ def fact_transaction(stg_tx: DataFrame, stg_labels: DataFrame) -> DataFrame:
         F.col("is_fraud").alias("_label_is_fraud"),
         "fraud_type", "fraud_score",
     )
-    j = stg_tx.join(labels, on="transaction_id", how="left")
-    day = C.parse_date("transaction_date", what="transactions.transaction_date")
-    ts = C.parse_timestamp("transaction_at", what="transactions.transaction_at")
+    j = stg_tx.join(labels, on="transaction_id", how="left").select(
+        "*",
+        C.parse_date("transaction_date", what="transactions.transaction_date").alias("_day"),
+        C.parse_timestamp("transaction_at", what="transactions.transaction_at").alias("_ts"))
+    day, ts = F.col("_day"), F.col("_ts")
 
     def money(c):
         return C.conform_decimal(c, 15, 2, f"transactions.{c}").alias(c)
@@ -163,18 +166,17 @@ def staged(feeds: dict[str, DataFrame], spec: S.FeedSpec) -> DataFrame:
     return stage_by_key(feeds[spec.feed], spec.key, spec.staging)
 
 
-def star_schema(feeds: dict[str, DataFrame],
-                as_of: _dt.date | str | None = None) -> dict[str, DataFrame]:
-    """All six warehouse tables, built lazily from raw feeds."""
-    return {
-        "dim_branches": dim_branches(staged(feeds, S.BRANCHES), as_of),
-        "dim_channels": dim_channels(staged(feeds, S.CHANNELS)),
-        "dim_date": dim_date(staged(feeds, S.CALENDAR)),
-        "dim_customers": dim_customers(staged(feeds, S.CUSTOMERS), as_of),
-        "dim_accounts": dim_accounts(staged(feeds, S.ACCOUNTS), as_of),
-        "fact_transaction": fact_transaction(staged(feeds, S.TRANSACTIONS),
-                                             staged(feeds, S.FRAUD_LABELS)),
-    }
+def star_schema(feeds, as_of: _dt.date | str | None = None):
+    """All six warehouse tables over raw feeds; each is planned when first used."""
+    return LazyTables({
+        "dim_branches": lambda: dim_branches(staged(feeds, S.BRANCHES), as_of),
+        "dim_channels": lambda: dim_channels(staged(feeds, S.CHANNELS)),
+        "dim_date": lambda: dim_date(staged(feeds, S.CALENDAR)),
+        "dim_customers": lambda: dim_customers(staged(feeds, S.CUSTOMERS), as_of),
+        "dim_accounts": lambda: dim_accounts(staged(feeds, S.ACCOUNTS), as_of),
+        "fact_transaction": lambda: fact_transaction(staged(feeds, S.TRANSACTIONS),
+                                                     staged(feeds, S.FRAUD_LABELS)),
+    })
 
 
 # Reference SQL (DuckDB) for the six warehouse tables over the raw feeds,

@@ -7,6 +7,8 @@ still loads, and a scan only reads the columns a plan needs.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,30 @@ def read_feed(spark: SparkSession, folder: str, feed: str | FeedSpec) -> DataFra
     return raw.select(*[F.col(n).cast(t).alias(n) for n, t in spec.columns])
 
 
+class LazyTables(Mapping):
+    """A read-only mapping whose tables are built on first access, then kept.
+
+    Plans touch only the tables they use, so a report over two tables does
+    not list files or analyse expressions for the other six.
+    """
+
+    def __init__(self, builders: dict[str, Callable[[], DataFrame]]):
+        self._builders = builders
+        self._built: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = self._builders[name]()
+        return self._built[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._builders)
+
+    def __len__(self) -> int:
+        return len(self._builders)
+
+
 def read_feeds(spark: SparkSession, folder: str,
-               specs: tuple[FeedSpec, ...] = ALL_FEEDS) -> dict[str, DataFrame]:
-    return {s.feed: read_feed(spark, folder, s) for s in specs}
+               specs: tuple[FeedSpec, ...] = ALL_FEEDS) -> Mapping[str, DataFrame]:
+    """The feeds of ``specs`` by name, each read when first used."""
+    return LazyTables({s.feed: (lambda s=s: read_feed(spark, folder, s)) for s in specs})
