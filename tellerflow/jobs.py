@@ -33,9 +33,15 @@ from tellerflow.streaming import transactions as ST
 AS_OF = _dt.date(2026, 1, 1)
 
 
-def warehouse(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> dict[str, DataFrame]:
-    """The six warehouse tables, derived lazily from the feeds in ``tables_dir``."""
-    return star_schema(read_feeds(spark, tables_dir), as_of)
+def warehouse(spark: SparkSession, tables_dir: str, as_of=AS_OF):
+    """The six warehouse tables, derived lazily from the feeds in ``tables_dir``.
+
+    This is the read path for analytics: the deliveries promise that rows
+    sharing a key are copies, so exact copies are dropped without the load's
+    key gate and filters reach the Parquet scans.  Jobs that write tables
+    build strictly (``tellerflow.plans.load``).
+    """
+    return star_schema(read_feeds(spark, tables_dir), as_of, strict=False)
 
 
 def daily_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:

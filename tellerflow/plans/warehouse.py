@@ -20,14 +20,21 @@ from tellerflow.operators.keys import stage_by_key
 from tellerflow.sources.feeds import LazyTables
 
 
-def _text(spec: S.TableSpec, name: str, expr: Column | None = None) -> Column:
+def _text(spec: S.TableSpec, name: str, expr: Column | None = None,
+          strict: bool = True) -> Column:
     e = F.col(name) if expr is None else expr
     limit = spec.lengths.get(name)
-    if limit is not None:
+    if strict and limit is not None:
         e = C.conform_text(e, limit, f"{spec.name}.{name}")
     return e.alias(name)
 
 
+def _money(c: str, p: int, s: int, what: str, strict: bool) -> Column:
+    if strict:
+        return C.conform_decimal(c, p, s, what).alias(c)
+    return F.col(c).cast(f"decimal({p},{s})").alias(c)
+
+
 def dim_branches(stg: DataFrame, as_of: _dt.date | str | None = None) -> DataFrame:
     """Branch dimension: opening date, active flag and age in whole years."""
     spec = S.DIM_BRANCHES
@@ -119,11 +126,14 @@ def dim_accounts(stg: DataFrame, as_of: _dt.date | str | None = None) -> DataFra
     )
 
 
-def fact_transaction(stg_tx: DataFrame, stg_labels: DataFrame) -> DataFrame:
+def fact_transaction(stg_tx: DataFrame, stg_labels: DataFrame, strict: bool = True) -> DataFrame:
     """Transaction fact: labels attached, times parsed, keys and segments derived.
 
     A left join keeps every transaction; labels whose transaction never
-    arrived vanish.  Both inputs are unique by transaction_id.
+    arrived vanish.  Both inputs are unique by transaction_id.  ``strict``
+    adds the warehouse's text-length and precision checks (used when the
+    table is written); without it the same values are computed with plain
+    casts, so filters on stored columns reach the Parquet scan.
     """
     spec = S.FACT_TRANSACTION
     labels = stg_labels.select(
@@ -138,21 +148,24 @@ def fact_transaction(stg_tx: DataFrame, stg_labels: DataFrame) -> DataFrame:
     day, ts = F.col("_day"), F.col("_ts")
 
     def money(c):
-        return C.conform_decimal(c, 15, 2, f"transactions.{c}").alias(c)
+        return _money(c, 15, 2, f"transactions.{c}", strict)
+
+    def text(c, expr=None):
+        return _text(spec, c, expr, strict)
 
     return j.select(
         F.col("transaction_id"),
-        _text(spec, "transaction_code"),
+        text("transaction_code"),
         "account_id", "customer_id", "branch_id", "channel_id",
         C.date_key(day).alias("date_id"),
         ts.alias("transaction_at"),
-        _text(spec, "transaction_type", F.upper("transaction_type")),
+        text("transaction_type", F.upper("transaction_type")),
         money("amount"), money("balance_before"), money("balance_after"),
-        _text(spec, "status"),
-        _text(spec, "reference_no"),
+        text("status"),
+        text("reference_no"),
         C.text_to_bool("_label_is_fraud").alias("is_fraud"),
-        _text(spec, "fraud_type"),
-        C.conform_decimal("fraud_score", 6, 4, "fraud_labels.fraud_score").alias("fraud_score"),
+        text("fraud_type"),
+        _money("fraud_score", 6, 4, "fraud_labels.fraud_score", strict),
         F.hour(ts).cast("short").alias("transaction_hour"),
         C.is_weekend(day).alias("is_weekend_transaction"),
         # The segment reads the staged amount, before rounding to cents.
@@ -161,21 +174,36 @@ def fact_transaction(stg_tx: DataFrame, stg_labels: DataFrame) -> DataFrame:
     )
 
 
-def staged(feeds: dict[str, DataFrame], spec: S.FeedSpec) -> DataFrame:
-    """A feed as its staging table holds it: one row per key, repeats once."""
-    return stage_by_key(feeds[spec.feed], spec.key, spec.staging)
+def staged(feeds, spec: S.FeedSpec, strict: bool = True) -> DataFrame:
+    """A feed as its staging table holds it: one row per key, repeats once.
 
+    ``strict`` enforces the key gate (NULL or conflicting keys fail the job).
+    Without it only exact copies are removed, relying on the delivery's
+    promise that rows sharing a key are copies; that plan is a plain
+    aggregation, so filters and projections reach the scan.
+    """
+    if strict:
+        return stage_by_key(feeds[spec.feed], spec.key, spec.staging)
+    return feeds[spec.feed].dropDuplicates()
+
+
+def star_schema(feeds, as_of: _dt.date | str | None = None, strict: bool = True):
+    """All six warehouse tables over raw feeds; each is planned when first used.
+
+    ``strict=False`` is the read path for analytics over deliveries whose
+    keys are known to be clean (see ``staged``); loads always build strictly.
+    """
+    def st(spec):
+        return staged(feeds, spec, strict)
 
-def star_schema(feeds, as_of: _dt.date | str | None = None):
-    """All six warehouse tables over raw feeds; each is planned when first used."""
     return LazyTables({
-        "dim_branches": lambda: dim_branches(staged(feeds, S.BRANCHES), as_of),
-        "dim_channels": lambda: dim_channels(staged(feeds, S.CHANNELS)),
-        "dim_date": lambda: dim_date(staged(feeds, S.CALENDAR)),
-        "dim_customers": lambda: dim_customers(staged(feeds, S.CUSTOMERS), as_of),
-        "dim_accounts": lambda: dim_accounts(staged(feeds, S.ACCOUNTS), as_of),
-        "fact_transaction": lambda: fact_transaction(staged(feeds, S.TRANSACTIONS),
-                                                     staged(feeds, S.FRAUD_LABELS)),
+        "dim_branches": lambda: dim_branches(st(S.BRANCHES), as_of),
+        "dim_channels": lambda: dim_channels(st(S.CHANNELS)),
+        "dim_date": lambda: dim_date(st(S.CALENDAR)),
+        "dim_customers": lambda: dim_customers(st(S.CUSTOMERS), as_of),
+        "dim_accounts": lambda: dim_accounts(st(S.ACCOUNTS), as_of),
+        "fact_transaction": lambda: fact_transaction(st(S.TRANSACTIONS), st(S.FRAUD_LABELS),
+                                                     strict),
     })
 
 
