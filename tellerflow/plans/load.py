@@ -30,6 +30,7 @@ from tellerflow.operators.keys import (assert_empty, key_violations, orphans,
 from tellerflow.plans import reports as R
 from tellerflow.plans import warehouse as W
 from tellerflow.sources import store
+from tellerflow.sources.csv import cast_by_map, read_csv_text
 
 
 def _counts(spark: SparkSession, run_dir: str, tables: list[str],
@@ -279,3 +280,16 @@ LOAD_WAREHOUSE_SQL = "SELECT table_name, row_count FROM (" + LOAD_WAREHOUSE_SQL
 REFRESH_REPORTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{n}' AS report_name, (SELECT count(*) FROM ({getattr(R, n.upper() + '_SQL')}))"
     f" AS row_count" for n in REPORT_NAMES)
+
+
+def ingest_csv(spark: SparkSession, path: str, spec: S.FeedSpec, run_dir: str,
+               previous_run: str | None = None, multiline: bool = False) -> int:
+    """Stage one headed CSV feed: read as text, cast to staging types, upsert by key.
+
+    Returns the number of data lines read (repeats included), as a loader
+    reports it, not the number of rows changed.
+    """
+    text = read_csv_text(spark, path, spec.names, multiline=multiline)
+    typed = cast_by_map(text, spec.cast_map(), spec.feed)
+    stage_feed(spark, typed, spec, run_dir, previous_run)
+    return text.count()

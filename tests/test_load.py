@@ -100,3 +100,19 @@ def test_updates_collapsed_equals_batch_by_batch_and_resume(spark, sf0001, scrat
     assert as_bag(resumed.collect()) == collapsed
     again = U.apply_transaction_updates(spark, staged_tx, updates, root)
     assert as_bag(again.collect()) == collapsed
+
+
+def test_ingest_csv_stages_a_text_feed(spark, scratch):
+    # Made-up branch feed for the test, with a repeated line.
+    path = f"{scratch}/branches.csv"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("branch_id,branch_code,branch_name,city,province,region,branch_type,open_date,"
+                "is_active\n"
+                "1,KCU001,KCU Pusat,Jakarta,,Jawa,KCU,2006-01-01,True\n"
+                "1,KCU001,KCU Pusat,Jakarta,,Jawa,KCU,2006-01-01,True\n"
+                "2,KCP002,KCP Dua,Bandung,Jawa Barat,Jawa,KCP,2010-05-05,t\n")
+    run = store.new_run(scratch)
+    assert L.ingest_csv(spark, path, S.BRANCHES, run) == 3
+    staged = store.read_table(spark, run, "stg_branches").orderBy("branch_id").collect()
+    assert [(r.branch_id, r.province, r.is_active) for r in staged] == \
+        [(1, None, "True"), (2, "Jawa Barat", "t")]
