@@ -350,12 +350,13 @@ def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_heavy_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     feeds = read_feeds(spark, tables_dir, (S.TRANSACTIONS,))
-    return E.approx_heavy_accounts(W.staged(feeds, S.TRANSACTIONS))
+    return E.approx_heavy_accounts(W.staged(feeds, S.TRANSACTIONS, strict=False))
 
 
 def sample_transactions_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     feeds = read_feeds(spark, tables_dir, (S.TRANSACTIONS,))
-    return E.sample_by_status(W.staged(feeds, S.TRANSACTIONS), fraction=0.01, seed=42)
+    return E.sample_by_status(W.staged(feeds, S.TRANSACTIONS, strict=False), fraction=0.01,
+                              seed=42)
 
 
 def customer_contact_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

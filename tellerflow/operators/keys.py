@@ -124,6 +124,30 @@ def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str
     return values.join(parents, on="_value", how="left_anti")
 
 
+def relation_orphans(child: DataFrame, relations) -> DataFrame:
+    """Orphans of several foreign keys of one child table, in one pass over it.
+
+    ``relations`` holds (name, child column, parent DataFrame, parent column).
+    The child's key columns are unpivoted into (relation, value) pairs and
+    counted with a partial aggregation; parents contribute their distinct key
+    values under the same relation name, and one anti join keeps the values
+    without a parent.  Values compare as text, so keys of different integer
+    widths and text keys such as dates mix in one column.
+    """
+    fan_out = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("relation"), F.col(column).cast("string").alias("orphan_value"))
+        for name, column, _, _ in relations])).alias("_pair")
+    pairs = child.select(fan_out).select("_pair.relation", "_pair.orphan_value")
+    counts = (pairs.filter(F.col("orphan_value").isNotNull())
+              .groupBy("relation", "orphan_value").agg(F.count(F.lit(1)).alias("row_count")))
+    keys = None
+    for name, _, parent, parent_col in relations:
+        part = parent.select(F.lit(name).alias("relation"),
+                             F.col(parent_col).cast("string").alias("orphan_value"))
+        keys = part if keys is None else keys.unionByName(part)
+    return counts.join(keys.distinct(), ["relation", "orphan_value"], "left_anti")
+
+
 def assert_empty(df: DataFrame, message: str) -> None:
     """Fail the load when the check returned any row; shows a few of them."""
     found = df.take(5)

@@ -21,8 +21,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tellerflow.operators.keys import bounded_broadcast
-
 # The per-partition summary runs in Python workers; ship this module's code
 # with the task so executors need no copy of the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -109,7 +107,7 @@ def stratified_sample(df: DataFrame, stratum: str, row_id: str, fraction: float,
             .filter((F.col("_before") < F.col("_k")) & (F.col("_before") + F.col("_n") >= F.col("_k")))
             .select(F.col(stratum).alias("_s"), F.col("_b").alias("_cut_b"),
                     (F.col("_k") - F.col("_before")).alias("_rest")))
-    cuts = bounded_broadcast(cuts)
+    # One row per stratum; adaptive execution broadcasts it once its size is known.
     joined = rows.join(cuts, rows[stratum].eqNullSafe(cuts["_s"]), "inner")
     whole = joined.filter(F.col("_b") < F.col("_cut_b"))
     edge = joined.filter(F.col("_b") == F.col("_cut_b"))

@@ -26,15 +26,20 @@ def _day(fact_date_id: str = "date_id"):
 
 
 def period_growth(fact: DataFrame) -> DataFrame:
-    """Weekly (ISO, Monday start) and monthly totals with growth on the prior period."""
-    ok = successful(fact).select(_day().alias("day"), "amount")
-    weeks = ok.select(F.lit("week").alias("period"),
-                      F.date_trunc("week", "day").cast("date").alias("period_start"), "amount")
-    months = ok.select(F.lit("month").alias("period"),
-                       F.trunc("day", "month").alias("period_start"), "amount")
+    """Weekly (ISO, Monday start) and monthly totals with growth on the prior period.
+
+    The fact is aggregated once per day; weeks and months roll up from that
+    small per-day table, and the previous period is looked up by its start.
+    """
+    per_day = (successful(fact).groupBy(_day().alias("day"))
+               .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("v")))
+    weeks = per_day.select(F.lit("week").alias("period"),
+                           F.date_trunc("week", "day").cast("date").alias("period_start"), "n", "v")
+    months = per_day.select(F.lit("month").alias("period"),
+                            F.trunc("day", "month").alias("period_start"), "n", "v")
     totals = (weeks.unionByName(months)
               .groupBy("period", "period_start")
-              .agg(F.count(F.lit(1)).alias("tx_count"), F.sum("amount").alias("tx_value")))
+              .agg(F.sum("n").alias("tx_count"), F.sum("v").cast(VALUE).alias("tx_value")))
     w = Window.partitionBy("period").orderBy("period_start")
     expected_prev = F.when(F.col("period") == "week", F.date_sub("period_start", 7)) \
         .otherwise(F.add_months("period_start", -1))
@@ -100,16 +105,26 @@ def customer_360(fact: DataFrame, dim_customers: DataFrame, dim_accounts: DataFr
 
 
 def account_activity_summary(fact: DataFrame) -> DataFrame:
-    """Per account: counts, successful value, channels used, first and last time."""
+    """Per account: counts, successful value, channels used, first and last time.
+
+    Rows are first summed per (account, channel), so the distinct channel
+    count is a plain count of the second step and a hot account sends one
+    partial row per channel and task through the shuffle.
+    """
     ok = is_status("status", "SUCCESS")
-    return (fact.filter(F.col("account_id").isNotNull())
-            .groupBy("account_id")
-            .agg(F.count(F.lit(1)).alias("tx_count"),
-                 F.count_if(ok).alias("success_count"),
-                 F.sum(F.when(ok, F.col("amount"))).alias("success_value"),
-                 F.count_distinct("channel_id").alias("channel_count"),
-                 F.min("transaction_at").alias("first_tx_at"),
-                 F.max("transaction_at").alias("last_tx_at")))
+    per_channel = (fact.filter(F.col("account_id").isNotNull())
+                   .groupBy("account_id", "channel_id")
+                   .agg(F.count(F.lit(1)).alias("n"), F.count_if(ok).alias("ok_n"),
+                        F.sum(F.when(ok, F.col("amount"))).alias("ok_v"),
+                        F.min("transaction_at").alias("first_tx_at"),
+                        F.max("transaction_at").alias("last_tx_at")))
+    return (per_channel.groupBy("account_id")
+            .agg(F.sum("n").alias("tx_count"),
+                 F.sum("ok_n").alias("success_count"),
+                 F.sum("ok_v").cast(VALUE).alias("success_value"),
+                 F.count("channel_id").alias("channel_count"),
+                 F.min("first_tx_at").alias("first_tx_at"),
+                 F.max("last_tx_at").alias("last_tx_at")))
 
 
 def inactive_account_activity(fact: DataFrame, dim_accounts: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tellerflow import schemas as S
 from tellerflow.functions import columns as C
-from tellerflow.operators.keys import key_violations, orphans
+from tellerflow.operators.keys import key_violations, relation_orphans
 from tellerflow.operators.sequences import max_rows_in_window, prefix_max_before
 
 
@@ -49,16 +49,20 @@ def primary_key_report(feeds: dict[str, DataFrame],
             .agg(F.sum("row_count").alias("row_count")))
 
 
-def foreign_key_report(feeds: dict[str, DataFrame],
-                       relations=S.FEED_RELATIONS) -> DataFrame:
-    """Orphan child values per relation, after removing exact repeated rows."""
-    distinct = {name: df.dropDuplicates() for name, df in feeds.items()}
+def foreign_key_report(feeds, relations=S.FEED_RELATIONS) -> DataFrame:
+    """Orphan child values per relation, after removing exact repeated rows.
+
+    Each child feed is deduplicated and scanned once for all its relations.
+    """
     parts = []
-    for child, column, parent, parent_col in relations:
-        o = orphans(distinct[child], column, distinct[parent], parent_col)
-        parts.append(o.select(F.lit(f"{child}.{column}").alias("relation"),
-                              F.col("_value").cast("string").alias("orphan_value"),
-                              "row_count"))
+    children = []
+    for child, *_ in relations:
+        if child not in children:
+            children.append(child)
+    for child in children:
+        rels = [(f"{c}.{col}", col, feeds[p], pcol)
+                for c, col, p, pcol in relations if c == child]
+        parts.append(relation_orphans(feeds[child].dropDuplicates(), rels))
     return _union(parts)
 
 

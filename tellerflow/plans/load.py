@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerflow import schemas as S
-from tellerflow.operators.keys import (assert_empty, key_violations, orphans,
+from tellerflow.operators.keys import (assert_empty, key_violations, relation_orphans,
                                        stage_by_key, upsert_by_key)
 from tellerflow.plans import reports as R
 from tellerflow.plans import warehouse as W
@@ -101,11 +101,15 @@ def _build(name: str, staged: dict[str, DataFrame], as_of) -> DataFrame:
 def check_relations(spark: SparkSession, run_dir: str, spec: S.TableSpec,
                     child: DataFrame | None = None) -> None:
     """Fail when a non-NULL foreign key of ``spec`` has no parent row in the run."""
+    if not spec.parents:
+        return
     child = store.read_table(spark, run_dir, spec.name) if child is None else child
-    for column, parent, parent_key in spec.parents:
-        parent_df = store.read_table(spark, run_dir, parent)
-        assert_empty(orphans(child, column, parent_df, parent_key),
-                     f"{spec.name}.{column} has values missing from {parent}")
+    rels = [(f"{spec.name}.{column} has values missing from {parent}", column,
+             store.read_table(spark, run_dir, parent), parent_key)
+            for column, parent, parent_key in spec.parents]
+    found = relation_orphans(child, rels).take(5)
+    if found:
+        raise ValueError(f"{found[0]['relation']}: {[r.asDict() for r in found]}")
 
 
 def build_star_schema(spark: SparkSession, staged: dict[str, DataFrame], run_dir: str,
@@ -220,11 +224,12 @@ def append_fact(spark: SparkSession, fact_path: str, staged_tx: DataFrame,
     existing = spark.read.parquet(fact_path).select("transaction_id")
     clash = staged_tx.select("transaction_id").join(existing, "transaction_id", "left_semi")
     assert_empty(clash, "append would repeat transaction_id already in the fact")
-    spec = S.FACT_TRANSACTION
-    for column, parent, parent_key in spec.parents:
-        parent_df = store.read_table(spark, dims_run, parent)
-        assert_empty(orphans(rows, column, parent_df, parent_key),
-                     f"appended {column} values missing from {parent}")
+    rels = [(f"appended {column} values missing from {parent}", column,
+             store.read_table(spark, dims_run, parent), parent_key)
+            for column, parent, parent_key in S.FACT_TRANSACTION.parents]
+    found = relation_orphans(rows, rels).take(5)
+    if found:
+        raise ValueError(f"{found[0]['relation']}: {[r.asDict() for r in found]}")
     rows.write.mode("append").parquet(fact_path)
 
 
