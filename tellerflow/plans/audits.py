@@ -23,6 +23,18 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def distinct_on(df: DataFrame, feed: str, columns) -> DataFrame:
+    """Exact repeats removed, keeping only ``columns`` (plus the feed's key).
+
+    Each feed promises that rows sharing a key are copies, so removing
+    repeats from the key and the needed columns equals removing them from
+    whole rows, and the shuffle carries only those columns.
+    """
+    keep = list(S.FEEDS_BY_NAME[feed].key)
+    keep += [c for c in columns if c not in keep]
+    return df.select(*keep).dropDuplicates()
+
+
 def _key_text(keys: list[str]):
     if len(keys) == 1:
         return F.col(keys[0]).cast("string")
@@ -62,7 +74,8 @@ def foreign_key_report(feeds, relations=S.FEED_RELATIONS) -> DataFrame:
     for child in children:
         rels = [(f"{c}.{col}", col, feeds[p], pcol)
                 for c, col, p, pcol in relations if c == child]
-        parts.append(relation_orphans(feeds[child].dropDuplicates(), rels))
+        rows = distinct_on(feeds[child], child, [r[1] for r in rels])
+        parts.append(relation_orphans(rows, rels))
     return _union(parts)
 
 
@@ -91,7 +104,8 @@ def duplicate_row_report(feeds: dict[str, DataFrame],
 
 def balance_consistency(transactions: DataFrame) -> DataFrame:
     """Per upper-cased type: rows checked, rows whose balance_after is off, rows unchecked."""
-    t = transactions.dropDuplicates()
+    t = distinct_on(transactions, "transactions",
+                    ["transaction_type", "amount", "balance_before", "balance_after"])
     checked = (F.col("transaction_type").isNotNull() & F.col("amount").isNotNull()
                & F.col("balance_before").isNotNull() & F.col("balance_after").isNotNull())
     expected = C.post_balance("transaction_type", "balance_before", "amount")
@@ -113,11 +127,14 @@ def code_format(feeds: dict[str, DataFrame]) -> DataFrame:
         ("reference_no", "transactions", "reference_no",
          C.reference_code("transaction_date", "transaction_id")),
     ]
+    needed = {"customers": ["customer_code"], "accounts": ["account_no"],
+              "transactions": ["transaction_code", "reference_no", "transaction_date"],
+              "fraud_labels": ["transaction_code"]}
     distinct = {}
     parts = []
     for name, feed, code, expected in checks:
         if feed not in distinct:
-            distinct[feed] = feeds[feed].dropDuplicates()
+            distinct[feed] = distinct_on(feeds[feed], feed, needed[feed])
         present = F.col(code).isNotNull()
         parts.append(distinct[feed].agg(
             F.count_if(present).alias("checked"),
@@ -129,7 +146,8 @@ def code_format(feeds: dict[str, DataFrame]) -> DataFrame:
 
 def fraud_label_audit(labels: DataFrame, transactions: DataFrame) -> DataFrame:
     """Label counts per issue: orphan, not_success, code_mismatch, flagged_before."""
-    tx = (transactions.dropDuplicates()
+    tx = (distinct_on(transactions, "transactions",
+                      ["transaction_code", "status", "transaction_at"])
           .select("transaction_id", F.col("transaction_code").alias("_tx_code"),
                   F.col("status").alias("_status"),
                   F.try_to_timestamp("transaction_at", F.lit(C.TIMESTAMP_FORMAT))
@@ -158,7 +176,7 @@ def late_arrivals(transactions: DataFrame, tolerance_seconds: int = 86_400,
     is more than ``tolerance_seconds`` before the latest time among earlier
     arrivals (its high-water mark).
     """
-    t = (transactions.dropDuplicates()
+    t = (distinct_on(transactions, "transactions", ["transaction_date", "transaction_at"])
          .select("transaction_id", "transaction_date",
                  C.micros(C.parse_timestamp("transaction_at")).alias("_us")))
     marked = prefix_max_before(t, "transaction_id", "_us", "_hwm", rows_per_block)
@@ -173,7 +191,7 @@ def late_arrivals(transactions: DataFrame, tolerance_seconds: int = 86_400,
 def velocity_alerts(transactions: DataFrame, min_rows: int = 5,
                     window_seconds: int = 600) -> DataFrame:
     """Accounts with at least ``min_rows`` transactions inside some ``window_seconds`` window."""
-    t = (transactions.dropDuplicates()
+    t = (distinct_on(transactions, "transactions", ["account_id", "transaction_at"])
          .filter(F.col("account_id").isNotNull())
          .select("account_id", C.parse_timestamp("transaction_at").alias("transaction_at")))
     best = max_rows_in_window(t, "account_id", C.micros("transaction_at"),
