@@ -1,0 +1,37 @@
+"""Synthetic feeds: repeatable at any partitioning, and they load without violations."""
+
+from __future__ import annotations
+
+from tellerflow.plans import load as L
+from tellerflow.plans import synthetic_feeds as G
+from tellerflow.sources import store
+
+from conftest import as_bag
+
+
+def test_feeds_do_not_depend_on_partitioning(spark):
+    a = G.gen_feeds(spark, 120, 1500, seed=5, partitions=1)
+    b = G.gen_feeds(spark, 120, 1500, seed=5, partitions=7)
+    for name in ("customers", "accounts", "transactions", "fraud_labels"):
+        assert as_bag(a[name].collect()) == as_bag(b[name].collect()), name
+    c = G.gen_feeds(spark, 120, 1500, seed=6, partitions=1)
+    assert as_bag(a["transactions"].collect()) != as_bag(c["transactions"].collect())
+
+
+def test_generated_feeds_load_through_the_warehouse(spark, scratch):
+    feeds = G.gen_feeds(spark, 200, 3000, seed=42)
+    counts = {r.table_name: r.row_count for r in
+              L.load_warehouse(spark, feeds, scratch, "2026-01-01").collect()}
+    assert counts["stg_transactions"] == 3000 == counts["fact_transaction"]
+    assert counts["dim_customers"] == 200 and counts["dim_date"] == 1096
+    run = store.latest_run(spark, scratch)
+    fact = store.read_table(spark, run, "fact_transaction")
+    assert fact.filter("status = 'SUCCESS'").count() > 0
+    assert store.read_table(spark, run, "dim_accounts").filter("status = 'ACTIVE'").count() > 0
+
+
+def test_draws_spread_over_their_range(spark):
+    from pyspark.sql import functions as F
+    u = spark.range(20000).select(G.draw(1, "x", F.col("id")).alias("u"))
+    r = u.agg(F.min("u"), F.max("u"), F.avg("u")).first()
+    assert 0 <= r[0] < 0.001 and 0.999 < r[1] < 1 and abs(r[2] - 0.5) < 0.01
