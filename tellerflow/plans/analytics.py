@@ -307,7 +307,7 @@ def unusual_amount_alerts(fact: DataFrame, min_rows: int = 10, sigmas: float = 3
             .select("transaction_id", "account_id", "amount", "account_mean", "account_stddev"))
 
 
-# Reference SQL (DuckDB, over the raw feeds).
+# The expected rows as DuckDB SQL over the raw feeds.
 _OK = "f.status = 'SUCCESS'"
 _DAY = "CAST(strptime(CAST(f.date_id AS VARCHAR), '%Y%m%d') AS DATE)"
 

@@ -199,7 +199,7 @@ def velocity_alerts(transactions: DataFrame, min_rows: int = 5,
     return best.filter(F.col("max_in_window") >= min_rows)
 
 
-# Reference SQL (DuckDB, over the raw feeds).
+# The expected rows as DuckDB SQL over the raw feeds.
 def _pk_sql(table: str, keys: list[str]) -> str:
     kv = keys[0] + "::VARCHAR" if len(keys) == 1 else \
         " || ':' || ".join(f"{k}::VARCHAR" for k in keys)

@@ -32,7 +32,7 @@ def customer_contact_groups(staged_customers: DataFrame) -> DataFrame:
             .select("customer_id", "group_id", "group_size"))
 
 
-# Reference SQL (DuckDB): components by repeated min-label propagation.
+# The expected rows as DuckDB SQL: components as a recursive closure of shared contacts.
 CUSTOMER_CONTACT_GROUPS_SQL = """
 WITH RECURSIVE c AS (SELECT DISTINCT customer_id, email, phone FROM customers),
 e AS (SELECT customer_id, 'e:' || lower(trim(email)) AS k FROM c

@@ -53,7 +53,7 @@ def sample_by_status(staged_tx: DataFrame, fraction: float = 0.01, seed: int = 4
     return stratified_sample(staged_tx, "status", "transaction_id", fraction, seed)
 
 
-# Reference SQL (DuckDB): the exact numbers the estimates approximate.
+# The expected rows as DuckDB SQL: the exact numbers the estimates approximate.
 EXACT_DAILY_DISTINCT_CUSTOMERS_SQL = """
 SELECT CAST(transaction_date AS DATE) AS day, CAST(count(DISTINCT customer_id) AS DOUBLE) AS est_customers
 FROM transactions WHERE status = 'SUCCESS' AND customer_id IS NOT NULL GROUP BY 1

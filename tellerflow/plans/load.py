@@ -253,7 +253,7 @@ def create_tables(spark: SparkSession, run_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-# Reference SQL (DuckDB, over the raw feeds).
+# The expected rows as DuckDB SQL over the raw feeds.
 def _stage_sql(feed: str) -> str:
     return f"SELECT DISTINCT * FROM {feed}"
 

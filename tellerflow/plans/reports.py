@@ -139,7 +139,7 @@ def repeated_failures(fact: DataFrame, min_failures: int = 3) -> DataFrame:
             .orderBy(F.col("failed_count").desc()))
 
 
-# Reference SQL (DuckDB, over the raw feeds) for each report.
+# The expected rows as DuckDB SQL over the raw feeds for each report.
 DAILY_TRANSACTIONS_SQL = WAREHOUSE_SQL_WITH + """
 SELECT d.full_date, d.week_of_year, d.month_year_label, count(*) AS tx_volume,
        CAST(sum(f.amount) AS DECIMAL(25,2)) AS tx_value

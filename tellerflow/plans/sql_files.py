@@ -27,8 +27,8 @@ def run_sql_path(spark: SparkSession, path: str, tables: dict[str, DataFrame]) -
     return run_sql_text(spark, Path(path).read_text(encoding="utf-8"), tables)
 
 
-# Reference SQL (DuckDB, over the raw feeds) for the packaged summary file.
-def _monthly_branch_type_reference() -> str:
+# The expected rows as DuckDB SQL over the raw feeds for the packaged summary file.
+def _monthly_branch_type_duckdb() -> str:
     from tellerflow.plans.warehouse import WAREHOUSE_SQL_WITH
     return WAREHOUSE_SQL_WITH + """
 SELECT d.year, d.month, b.branch_type, count(*) AS tx_count,
@@ -42,4 +42,4 @@ GROUP BY d.year, d.month, b.branch_type
 """
 
 
-MONTHLY_BRANCH_TYPE_SUMMARY_SQL = _monthly_branch_type_reference()
+MONTHLY_BRANCH_TYPE_SUMMARY_SQL = _monthly_branch_type_duckdb()

@@ -75,7 +75,7 @@ def apply_transaction_updates(spark: SparkSession, staged_tx: DataFrame, updates
     return current
 
 
-# Reference SQL (DuckDB, over the raw feeds): the staging table after every batch.
+# The expected rows as DuckDB SQL over the raw feeds: the staging table after every batch.
 APPLY_TRANSACTION_UPDATES_SQL = """
 WITH t AS (SELECT DISTINCT * FROM transactions),
 u AS (SELECT DISTINCT * FROM transaction_updates),

@@ -207,7 +207,7 @@ def star_schema(feeds, as_of: _dt.date | str | None = None, strict: bool = True)
     })
 
 
-# Reference SQL (DuckDB) for the six warehouse tables over the raw feeds,
+# The expected rows as DuckDB SQL for the six warehouse tables over the raw feeds,
 # written as one WITH list so report SQL can select from any of them.
 WAREHOUSE_SQL_WITH = """
 WITH stg_transactions AS (SELECT DISTINCT * FROM transactions),

@@ -284,7 +284,7 @@ def apply_updates_stream(spark: SparkSession, staged_tx: DataFrame, stream: Data
     return spark.read.parquet(out)
 
 
-# Reference SQL (DuckDB, over the raw feeds): what each stream holds once caught up.
+# The expected rows as DuckDB SQL over the raw feeds: what each stream holds once caught up.
 DAILY_TOTALS_SQL = """
 SELECT CAST(transaction_date AS DATE) AS day, count(*) AS tx_volume,
        CAST(sum(amount) AS DECIMAL(28,3)) AS tx_value

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as DuckDB over sf0.01."""
+"""Every job with DuckDB SQL returns the same rows as DuckDB over sf0.01."""
 
 from __future__ import annotations
 
@@ -92,7 +92,7 @@ def con(sf001):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, sf001, con, name):
+def test_job_matches_duckdb_sql(spark, sf001, con, name):
     got = getattr(jobs, name)(spark, sf001)
     want = con.execute(CASES[name]).fetchall()
     assert as_bag(got.collect()) == as_bag(want)
