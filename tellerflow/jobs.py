@@ -16,6 +16,7 @@ from tellerflow import schemas as S
 from tellerflow.plans import analytics as A
 from tellerflow.plans import audits as Q
 from tellerflow.plans import calendar as CAL
+from tellerflow.plans import customer_journeys as J
 from tellerflow.plans import customers as CU
 from tellerflow.plans import estimates as E
 from tellerflow.plans import fraud_model as FM
@@ -418,3 +419,15 @@ def stream_apply_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
                              S.TRANSACTION_UPDATES.schema)
     return ST.apply_updates_stream(spark, staged_tx, updates,
                                    _stream_root(spark, "stream_apply_updates"))
+
+
+# Customer and account journeys.
+
+def channel_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    w = warehouse(spark, tables_dir)
+    return J.channel_migration(w["fact_transaction"], w["dim_channels"])
+
+
+def dormant_account_reactivation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    w = warehouse(spark, tables_dir)
+    return J.dormant_account_reactivation(w["fact_transaction"], w["dim_accounts"])

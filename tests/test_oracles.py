@@ -8,6 +8,7 @@ from tellerflow import jobs
 from tellerflow.plans import analytics as A
 from tellerflow.plans import audits as Q
 from tellerflow.plans import calendar as CAL
+from tellerflow.plans import customer_journeys as J
 from tellerflow.plans import customers as CU
 from tellerflow.plans import load as L
 from tellerflow.plans import reports as R
@@ -83,6 +84,8 @@ CASES = {
     "stream_fraud_alerts": ST.FRAUD_ALERTS_SQL,
     "stream_velocity_alerts": Q.VELOCITY_ALERTS_SQL,
     "stream_apply_updates": U.APPLY_TRANSACTION_UPDATES_SQL,
+    "channel_migration": J.CHANNEL_MIGRATION_SQL,
+    "dormant_account_reactivation": J.DORMANT_ACCOUNT_REACTIVATION_SQL,
 }
 
 
