@@ -181,8 +181,18 @@ def as_of_date(as_of: _dt.date | str | None) -> Column:
 
 def micros(ts: str | Column) -> Column:
     """A zone-less timestamp as microseconds since 1970-01-01, as a long."""
-    return F.timestamp_diff("MICROSECOND", F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz"),
-                            col(ts))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, col(ts))
+
+
+def hour_start(ts: str | Column) -> Column:
+    """The start of the clock hour holding a zone-less timestamp."""
+    return F.to_timestamp_ntz(F.date_format(col(ts), "yyyy-MM-dd HH:00:00"))
+
+
+def week_start(d: str | Column) -> Column:
+    """The Monday starting the ISO week of a date."""
+    return F.date_sub(col(d), F.weekday(col(d)))
 
 
 def is_status(c: str | Column, value: str) -> Column:

@@ -34,7 +34,7 @@ def period_growth(fact: DataFrame) -> DataFrame:
     per_day = (successful(fact).groupBy(_day().alias("day"))
                .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("v")))
     weeks = per_day.select(F.lit("week").alias("period"),
-                           F.date_trunc("week", "day").cast("date").alias("period_start"), "n", "v")
+                           C.week_start("day").alias("period_start"), "n", "v")
     months = per_day.select(F.lit("month").alias("period"),
                             F.trunc("day", "month").alias("period_start"), "n", "v")
     totals = (weeks.unionByName(months)

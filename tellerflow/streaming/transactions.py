@@ -146,7 +146,7 @@ def daily_totals_stream(spark: SparkSession, stream: DataFrame, root: str) -> Da
 
 def channel_hourly_stream(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
     """Count and value per channel and clock hour of transaction_at, any status."""
-    hour = F.date_trunc("hour", C.parse_timestamp("transaction_at")).cast("timestamp_ntz")
+    hour = C.hour_start(C.parse_timestamp("transaction_at"))
     totals = _totals_stream(spark, stream, root, [F.col("channel_id"), hour.alias("window_start")],
                             [T.StructField("channel_id", T.LongType()),
                              T.StructField("window_start", T.TimestampNTZType())],

@@ -36,3 +36,18 @@ def test_reports_prune_label_columns(spark, sf0001):
 def test_bounded_dimensions_are_broadcast(spark, sf0001):
     text = plan_text(jobs.channel_weekly(spark, sf0001))
     assert text.count("BroadcastExchange") >= 2
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf0001):
+    names = ["period_growth", "velocity_alerts", "export_fact_csv", "hourly_profile"]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        base = {n: sorted(map(tuple, getattr(jobs, n)(spark, sf0001).collect()), key=repr)
+                for n in names}
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        for n in names:
+            got = sorted(map(tuple, getattr(jobs, n)(spark, sf0001).collect()), key=repr)
+            assert got == base[n], n
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
