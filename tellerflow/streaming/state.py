@@ -61,19 +61,62 @@ class _BatchFolders:
 
 
 class SegmentTable(_BatchFolders):
-    """A table made of one committed segment per micro-batch."""
+    """A table made of one committed segment per micro-batch.
+
+    ``compact`` folds the segments up to a batch into one committed base
+    folder, so readers open a few large files instead of one small folder per
+    batch.  A read before batch ``b`` takes the newest base covering only
+    batches below ``b`` plus the segments after it, which are the same rows
+    the segments alone hold, so replays stay exact.
+    """
 
     prefix = "seg"
+    base_prefix = "base"
+
+    def _bases(self) -> list[tuple[int, str]]:
+        out = []
+        for name in self.files.subdirs(self.root):
+            if name.startswith(self.base_prefix + "-") and \
+                    self.files.exists(f"{self.root}/{name}/{store.COMMITTED}"):
+                out.append((_batch_of(name), f"{self.root}/{name}"))
+        return sorted(out)
+
+    def is_committed(self, batch_id: int) -> bool:
+        return super().is_committed(batch_id) or any(b >= batch_id for b, _ in self._bases())
 
     def append(self, df: DataFrame, batch_id: int) -> None:
         self._write(df.select(*self.schema.names), batch_id)
 
+    def _paths(self, before_batch: int | None) -> list[str]:
+        bases = [(b, p) for b, p in self._bases() if before_batch is None or b < before_batch]
+        covered = bases[-1][0] if bases else -1
+        paths = [bases[-1][1]] if bases else []
+        paths += [p for b, p in self._committed()
+                  if b > covered and (before_batch is None or b < before_batch)]
+        return paths
+
     def read(self, before_batch: int | None = None) -> DataFrame:
-        paths = [p for b, p in self._committed() if before_batch is None or b < before_batch]
+        paths = self._paths(before_batch)
         if not paths:
             return self._empty()
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def compact(self, through_batch: int, min_segments: int = 32,
+                target_files: int | None = None) -> bool:
+        """Fold everything up to ``through_batch`` into a base once enough segments pile up."""
+        bases = self._bases()
+        covered = bases[-1][0] if bases else -1
+        pending = [b for b, _ in self._committed() if covered < b <= through_batch]
+        if len(pending) < min_segments:
+            return False
+        rows = self.read(through_batch + 1)
+        if target_files:
+            rows = rows.repartition(target_files)
+        path = f"{self.root}/{self.base_prefix}-{through_batch:012d}-{uuid.uuid4().hex[:8]}"
+        rows.write.parquet(path)
+        store.commit(self.spark, path, f"batches up to {through_batch}")
+        return True
+
 
 class VersionedTable(_BatchFolders):
     """A table rewritten in full by each micro-batch; readers take the newest version."""

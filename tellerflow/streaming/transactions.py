@@ -100,6 +100,7 @@ def stage_transactions_stream(spark: SparkSession, stream: DataFrame, root: str)
                      .select("transaction_id"),
                      "stg_transactions: key arrived again with a different row")
         table.append(j.filter(F.col("_old").isNull()).drop("_old"), batch_id)
+        table.compact(batch_id)
 
     run_until_caught_up(stream, handle, root)
     return table.read().drop("_row_hash")
@@ -119,6 +120,7 @@ def _totals_stream(spark: SparkSession, stream: DataFrame, root: str, keys: list
         fresh = _fresh(_with_day(batch), history, batch_id).persist()
         try:
             history.append(fresh.select("transaction_id", "day"), batch_id)
+            history.compact(batch_id)
             if totals.is_committed(batch_id):
                 return
             added = (fresh.filter(rows_filter).groupBy(*keys)
@@ -181,6 +183,7 @@ def fraud_alerts_stream(spark: SparkSession, stream: DataFrame, labels: DataFram
         new = found.join(alerts.read(batch_id).select("transaction_id"), "transaction_id",
                          "left_anti")
         alerts.append(new, batch_id)
+        alerts.compact(batch_id)
 
     run_until_caught_up(stream, handle, root)
     return alerts.read()
@@ -220,6 +223,7 @@ def velocity_alerts_stream(spark: SparkSession, stream: DataFrame, root: str,
         fresh = _fresh(rows, history, batch_id).persist()
         try:
             history.append(fresh, batch_id)
+            history.compact(batch_id)
             if best.is_committed(batch_id):
                 return
             span = fresh.agg(F.min("_us").alias("lo"), F.max("_us").alias("hi")).first()

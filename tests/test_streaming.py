@@ -71,3 +71,21 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     table.append(spark.range(2), 1)
     assert table.read().count() == 5
     assert table.read(before_batch=1).count() == 3
+
+
+def test_compaction_keeps_reads_and_replays_exact(spark, scratch):
+    table = SegmentTable(spark, f"{scratch}/t", spark.range(1).schema)
+    for b in range(6):
+        table.append(spark.range(b * 10, b * 10 + 3), b)
+    assert not table.compact(5, min_segments=10)
+    assert table.compact(3, min_segments=2)
+    assert table.is_committed(2) and table.is_committed(5)
+    for before in (None, 1, 3, 4, 6):
+        want = sum(3 for b in range(6) if before is None or b < before)
+        assert table.read(before).count() == want
+    table.append(spark.range(100, 150), 4)  # a replay of a folded batch changes nothing
+    assert table.read().count() == 18
+    table.append(spark.range(200, 202), 6)
+    assert table.compact(6, min_segments=2)
+    assert sorted(r.id for r in table.read(6).collect()) == sorted(
+        i for b in range(6) for i in range(b * 10, b * 10 + 3))
