@@ -127,10 +127,18 @@ def account_activity_summary(fact: DataFrame) -> DataFrame:
                  F.max("last_tx_at").alias("last_tx_at")))
 
 
-def inactive_account_activity(fact: DataFrame, dim_accounts: DataFrame) -> DataFrame:
-    """Successful transactions on non-active accounts, or dated outside the account's life."""
-    accts = dim_accounts.select("account_id", F.col("status").alias("account_status"),
-                                "open_date", "close_date")
+def inactive_account_activity(fact: DataFrame, dim_accounts: DataFrame,
+                              broadcast_rows: int = 2_000_000) -> DataFrame:
+    """Successful transactions on non-active accounts, or dated outside the account's life.
+
+    Raw fact rows meet the account table here, so a hot account would load one
+    join task; accounts are broadcast when proven to hold at most
+    ``broadcast_rows`` rows, and otherwise join by shuffle with adaptive
+    execution splitting skewed partitions.
+    """
+    accts = bounded_broadcast(dim_accounts.select("account_id",
+                                                  F.col("status").alias("account_status"),
+                                                  "open_date", "close_date"), broadcast_rows)
     day = F.col("transaction_day")
     reason = (F.when(~C.flag_equals("account_status", "ACTIVE"), "not_active")
               .when(F.col("close_date").isNotNull() & (F.col("close_date") < day), "after_close")
