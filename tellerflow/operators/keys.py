@@ -5,7 +5,7 @@ warehouse the rules a database would enforce:
 
 - ``stage_by_key`` keeps one copy of exactly repeated rows and fails the job
   when a key is NULL or carries two different rows.  It shuffles once, on the
-  key; deduplication and the key gate then run inside that partitioning.
+  key, after copies have collapsed in a partial aggregation.
 - ``upsert_by_key`` merges a batch into a target: matched rows take the
   batch's values (NULL included), new keys are added, nothing is deleted.
 - ``key_violations`` and ``orphans`` return offending rows for reports and
@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerflow.functions.columns import fail
@@ -33,21 +33,22 @@ def _key_text(keys: list[str]) -> Column:
 def stage_by_key(batch: DataFrame, key: str | Sequence[str], table: str = "table") -> DataFrame:
     """One row per key; exact repeats kept once; NULL or conflicting keys fail.
 
-    The batch is hash-partitioned on the key once.  Exact duplicates are then
-    removed by an aggregation on all columns and the key gate is a window
-    count on the key, both satisfied by that partitioning, so no further
-    exchange is planned.  The gate is part of every key column's expression:
-    any job that materialises the rows fails on a violation.
+    One aggregation on the key keeps the smallest and the largest whole row
+    of each key.  Both are partial aggregates, so copies collapse before the
+    shuffle (a row repeated a billion times sends one copy per task), the
+    only exchange is on the key, and each key holds two rows of state.  The
+    key carries different rows exactly when the two differ.  The gate is part
+    of every key column's expression: any job that materialises the rows
+    fails on a violation.
     """
     keys = _keys(key)
     cols = batch.columns
-    deduped = batch.repartition(*keys).dropDuplicates(cols)
-    copies = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+    row = F.struct(*[F.col(c) for c in cols])
+    ends = batch.groupBy(*keys).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
     null_key = None
     for k in keys:
         null_key = F.col(k).isNull() if null_key is None else (null_key | F.col(k).isNull())
-    guarded = deduped.withColumn("_copies", copies)
-    bad_dup = F.col("_copies") > 1
+    bad_dup = ~F.col("_lo").eqNullSafe(F.col("_hi"))
     msg_dup = F.concat(F.lit(f"{table}: key carries different rows: "), _key_text(keys))
     msg_null = F.lit(f"{table}: NULL key")
     out = []
@@ -57,8 +58,8 @@ def stage_by_key(batch: DataFrame, key: str | Sequence[str], table: str = "table
                        .when(bad_dup, fail(msg_dup))
                        .otherwise(F.col(c)).alias(c))
         else:
-            out.append(F.col(c))
-    return guarded.select(*out)
+            out.append(F.col(f"_lo.{c}").alias(c))
+    return ends.select(*out)
 
 
 def upsert_by_key(target: DataFrame | None, batch: DataFrame,
