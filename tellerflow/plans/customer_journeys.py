@@ -49,7 +49,10 @@ def dormant_account_reactivation(fact: DataFrame, dim_accounts: DataFrame,
     A gap is measured from the previous day with any transaction of the
     account.  One row per (account, day) that ends such a gap.
     """
-    dormant = dim_accounts.filter(C.flag_equals("status", "DORMANT")).select("account_id")
+    # Raw fact rows meet the account list: broadcast it when proven small so a
+    # hot account never loads one join task.
+    dormant = bounded_broadcast(
+        dim_accounts.filter(C.flag_equals("status", "DORMANT")).select("account_id"), 2_000_000)
     days = (fact.select("account_id", C.key_to_date("date_id").alias("day"), "status")
             .join(dormant, "account_id", "left_semi")
             .groupBy("account_id", "day")
