@@ -164,3 +164,26 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def skew_aware_join(rows: DataFrame, per_key: DataFrame, key: str, count_col: str,
+                    hot_rows: int = 1_000_000, max_hot_keys: int = 1_000_000,
+                    how: str = "inner") -> DataFrame:
+    """Join raw rows to a one-row-per-key table, splitting hot keys off.
+
+    ``per_key[count_col]`` holds how many rows each key has.  Keys above
+    ``hot_rows`` are joined through a broadcast of just those keys (there
+    can be at most total_rows / hot_rows of them; the broadcast is still
+    proven at most ``max_hot_keys`` rows), so a key holding a third of all
+    rows is joined map-side on every task.  The other keys join by shuffle,
+    where no partition can exceed ``hot_rows`` rows of one key.
+    """
+    hot = per_key.filter(F.col(count_col) > hot_rows)
+    cool = per_key.filter(~(F.col(count_col) > hot_rows) | F.col(count_col).isNull())
+    hot_side = bounded_broadcast(hot, max_hot_keys)
+    hot_keys = hot.select(key)
+    if how == "left":
+        rest = rows.join(F.broadcast(hot_keys) if hot_side is not hot else hot_keys,
+                         key, "left_anti")
+        return rows.join(hot_side, key, "inner").unionByName(rest.join(cool, key, "left"))
+    return rows.join(hot_side, key, "inner").unionByName(rows.join(cool, key, "inner"))

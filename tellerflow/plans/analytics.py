@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tellerflow.functions import columns as C
 from tellerflow.functions.columns import is_status
-from tellerflow.operators.keys import bounded_broadcast
+from tellerflow.operators.keys import bounded_broadcast, skew_aware_join
 from tellerflow.plans.reports import branch_totals, successful
 from tellerflow.plans.warehouse import WAREHOUSE_SQL_WITH
 
@@ -296,11 +296,14 @@ def customer_account_mix(dim_customers: DataFrame, dim_accounts: DataFrame) -> D
                  F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("accounts")))
 
 
-def unusual_amount_alerts(fact: DataFrame, min_rows: int = 10, sigmas: float = 3.0) -> DataFrame:
+def unusual_amount_alerts(fact: DataFrame, min_rows: int = 10, sigmas: float = 3.0,
+                          hot_rows: int = 1_000_000) -> DataFrame:
     """Successful transactions more than ``sigmas`` population deviations above the account mean.
 
-    Statistics are a partial aggregation per account; the join back to the
-    rows is a shuffle join that adaptive execution splits for hot accounts.
+    Statistics are a partial aggregation per account.  Joining them back to
+    the rows splits hot accounts off (``skew_aware_join``): accounts with
+    more than ``hot_rows`` rows join map-side through a broadcast of their
+    statistics, the rest by shuffle.
     """
     rows = (successful(fact)
             .filter(F.col("account_id").isNotNull() & F.col("amount").isNotNull())
@@ -309,8 +312,8 @@ def unusual_amount_alerts(fact: DataFrame, min_rows: int = 10, sigmas: float = 3
     stats = (rows.groupBy("account_id")
              .agg(F.count(F.lit(1)).alias("n"), F.avg(x).alias("account_mean"),
                   F.stddev_pop(x).alias("account_stddev"))
-             .filter(F.col("n") >= min_rows).drop("n"))
-    return (rows.join(stats, "account_id")
+             .filter(F.col("n") >= min_rows))
+    return (skew_aware_join(rows, stats, "account_id", "n", hot_rows)
             .filter(x > F.col("account_mean") + sigmas * F.col("account_stddev"))
             .select("transaction_id", "account_id", "amount", "account_mean", "account_stddev"))
 

@@ -88,3 +88,21 @@ def test_bounded_broadcast_only_under_the_bound(spark):
     assert bounded_broadcast(big, 100) is big
     assert plan_big.count("Exchange") >= 1
     assert F is not None
+
+
+def test_skew_aware_join_equals_a_plain_join(spark):
+    from tellerflow.operators.keys import skew_aware_join
+    # A made-up hot key holding a third of the rows.
+    rows = spark.createDataFrame([(i, 1 if i % 3 == 0 else i % 50 + 2) for i in range(3000)],
+                                 "rid long, k long")
+    per_key = rows.groupBy("k").agg(F.count("*").alias("n"), F.max("rid").alias("top"))
+    per_key = per_key.filter(F.col("k") != 7)  # one key without statistics
+    plain_inner = rows.join(per_key, "k")
+    plain_left = rows.join(per_key, "k", "left")
+    for hot in (10, 100, 10_000):
+        got = skew_aware_join(rows, per_key, "k", "n", hot_rows=hot)
+        assert sorted(map(tuple, got.select(*plain_inner.columns).collect())) == \
+            sorted(map(tuple, plain_inner.collect()))
+        got = skew_aware_join(rows, per_key, "k", "n", hot_rows=hot, how="left")
+        assert sorted(map(tuple, got.select(*plain_left.columns).collect()), key=repr) == \
+            sorted(map(tuple, plain_left.collect()), key=repr)
