@@ -116,3 +116,20 @@ def test_ingest_csv_stages_a_text_feed(spark, scratch):
     staged = store.read_table(spark, run, "stg_branches").orderBy("branch_id").collect()
     assert [(r.branch_id, r.province, r.is_active) for r in staged] == \
         [(1, None, "True"), (2, "Jawa Barat", "t")]
+
+
+def test_ingest_csv_refuses_conflicts_and_bad_numbers(spark, scratch):
+    header = ("branch_id,branch_code,branch_name,city,province,region,branch_type,open_date,"
+              "is_active\n")
+    # Made-up deliveries for the test: a key with two different rows, and a bad id.
+    conflict = f"{scratch}/conflict.csv"
+    with open(conflict, "w", encoding="utf-8") as f:
+        f.write(header + "1,A,One,X,,R,KK,2006-01-01,True\n1,A,Uno,X,,R,KK,2006-01-01,True\n")
+    bad_id = f"{scratch}/bad.csv"
+    with open(bad_id, "w", encoding="utf-8") as f:
+        f.write(header + "1.5,A,One,X,,R,KK,2006-01-01,True\n")
+    for path, message in ((conflict, "key carries different rows"), (bad_id, "not a bigint")):
+        run = store.new_run(scratch)
+        with pytest.raises(Exception, match=message):
+            L.ingest_csv(spark, path, S.BRANCHES, run)
+        assert not store.has_table(spark, run, "stg_branches")
