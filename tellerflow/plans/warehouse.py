@@ -196,14 +196,21 @@ def star_schema(feeds, as_of: _dt.date | str | None = None, strict: bool = True)
     def st(spec):
         return staged(feeds, spec, strict)
 
+    def labels():
+        if strict:
+            return st(S.FRAUD_LABELS)
+        # Labels are unique by transaction_id.  Grouping them by that key lets
+        # Catalyst drop the fact's left join with labels from every plan that
+        # reads no label column, so those reports never shuffle the fact for it.
+        return feeds[S.FRAUD_LABELS.feed].dropDuplicates(list(S.FRAUD_LABELS.key))
+
     return LazyTables({
         "dim_branches": lambda: dim_branches(st(S.BRANCHES), as_of),
         "dim_channels": lambda: dim_channels(st(S.CHANNELS)),
         "dim_date": lambda: dim_date(st(S.CALENDAR)),
         "dim_customers": lambda: dim_customers(st(S.CUSTOMERS), as_of),
         "dim_accounts": lambda: dim_accounts(st(S.ACCOUNTS), as_of),
-        "fact_transaction": lambda: fact_transaction(st(S.TRANSACTIONS), st(S.FRAUD_LABELS),
-                                                     strict),
+        "fact_transaction": lambda: fact_transaction(st(S.TRANSACTIONS), labels(), strict),
     })
 
 
