@@ -51,3 +51,8 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf0001):
             assert got == base[n], n
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_reports_without_label_columns_skip_the_labels(spark, sf0001):
+    assert "fraud_labels" not in plan_text(jobs.daily_transactions(spark, sf0001))
+    assert "fraud_labels" in plan_text(jobs.top_fraud(spark, sf0001))
