@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerflow.functions.columns import fail
+from tellerflow.sources.store import shared_root
 
 
 def _keys(key: str | Sequence[str]) -> list[str]:
@@ -168,7 +169,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
 
 def skew_aware_join(rows: DataFrame, per_key: DataFrame, key: str, count_col: str,
                     hot_rows: int = 1_000_000, max_hot_keys: int = 1_000_000,
-                    how: str = "inner") -> DataFrame:
+                    how: str = "inner", materialize: bool = True) -> DataFrame:
     """Join raw rows to a one-row-per-key table, splitting hot keys off.
 
     ``per_key[count_col]`` holds how many rows each key has.  Keys above
@@ -177,7 +178,14 @@ def skew_aware_join(rows: DataFrame, per_key: DataFrame, key: str, count_col: st
     proven at most ``max_hot_keys`` rows), so a key holding a third of all
     rows is joined map-side on every task.  The other keys join by shuffle,
     where no partition can exceed ``hot_rows`` rows of one key.
+
+    With ``materialize`` the one-row-per-key table is checkpointed first (to
+    the cluster's checkpoint folder), so the size check and both joins read
+    it instead of aggregating the rows again.
     """
+    if materialize:
+        shared_root(per_key.sparkSession)
+        per_key = per_key.checkpoint(eager=True)
     hot = per_key.filter(F.col(count_col) > hot_rows)
     cool = per_key.filter(~(F.col(count_col) > hot_rows) | F.col(count_col).isNull())
     hot_side = bounded_broadcast(hot, max_hot_keys)
