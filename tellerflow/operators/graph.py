@@ -1,14 +1,13 @@
-"""Connected components of records linked through shared keys.
-
-Records and keys form a bipartite graph (record -- key).  Labels start as
-the record's own id; each round a key takes the smallest label of its
-records and each record the smallest label of its keys.  Rounds repeat until
-no label changes, which takes as many rounds as the longest chain of links.
-Every round is a pair of joins and partial aggregations on the key or the
-record id, and its labels are checkpointed to the cluster's checkpoint folder
-so lineage stays short and lost executors recompute only one round.  A key
-shared by a huge number of records is one hot group in a partial
+"""Connected components of records and of links, in logarithmically many rounds.
+
+``link_components`` alternates two star operations on the links.  The large
+star re-attaches every larger neighbour of a node to the smallest node next
+to it; the small star does the same with the smaller neighbours.  Paths at
+least halve in a round, so a chain of a million records takes about twenty
+rounds, not a million.  A node with very many links is one key of a partial
 aggregation and one skewed side of a join, which adaptive execution splits.
+Each round is checkpointed to the cluster's shared folder, so lineage stays
+short and a lost executor recomputes one round only.
 """
 
 from __future__ import annotations
@@ -16,22 +15,59 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tellerflow.sources.store import shared_root
 
-def connected_components(edges: DataFrame, record: str, key: str) -> DataFrame:
-    """Label every record of ``edges`` (record, key) with the smallest record id it reaches."""
-    links = edges.select(F.col(record).alias("r"), F.col(key).alias("k")).dropDuplicates()
-    labels = links.select("r").distinct().withColumn("label", F.col("r")).checkpoint(eager=True)
+
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.unionByName(links.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
+    nearest = both.groupBy("hi").agg(F.least(F.min("lo"), F.col("hi")).alias("m"))
+    return (both.filter(F.col("lo") > F.col("hi")).join(nearest, "hi")
+            .select(F.col("lo").alias("hi"), F.col("m").alias("lo")).distinct())
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    nearest = links.groupBy("hi").agg(F.min("lo").alias("m"))
+    moved = (links.join(nearest, "hi").filter(F.col("lo") != F.col("m"))
+             .select(F.col("lo").alias("hi"), F.col("m").alias("lo")))
+    return moved.unionByName(nearest.select("hi", F.col("m").alias("lo"))).distinct()
+
+
+def _state(links: DataFrame) -> tuple:
+    return tuple(links.agg(
+        F.count(F.lit(1)), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first())
+
+
+def link_components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """(node, root): the smallest node reachable from every node that has a link.
+
+    ``a`` and ``b`` name the two ends.  Links with a NULL end and links from a
+    node to itself say nothing and are left out; nodes without any other link
+    do not appear.  Repeated links and either direction give the same result.
+    """
+    shared_root(links.sparkSession)
+    ends = links.filter(F.col(a) != F.col(b))
+    links = ends.select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")) \
+        .distinct().checkpoint(eager=True)
+    before = _state(links)
     while True:
-        key_label = (links.join(labels, "r").groupBy("k")
-                     .agg(F.min("label").alias("key_label")))
-        offered = (links.join(key_label, "k").groupBy("r")
-                   .agg(F.min("key_label").alias("offer")))
-        updated = (labels.join(offered, "r", "left")
-                   .select("r", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("_moved")))
-        updated = updated.checkpoint(eager=True)
-        moved = updated.filter(F.col("_moved")).limit(1).count()
-        labels = updated.drop("_moved")
-        if moved == 0:
+        links = _small_star(_large_star(links)).checkpoint(eager=True)
+        after = _state(links)
+        if after == before:
             break
-    return labels.select(F.col("r").alias(record), F.col("label").alias("group_id"))
+        before = after
+    roots = links.select(F.col("lo").alias("node"), F.col("lo").alias("root")).distinct()
+    return links.select(F.col("hi").alias("node"), F.col("lo").alias("root")).unionByName(roots)
+
+
+def connected_components(edges: DataFrame, record: str, key: str) -> DataFrame:
+    """Label every record of ``edges`` (record, key) with the smallest record id it reaches.
+
+    Records sharing a key are linked to the smallest record of that key, so a
+    key held by very many records adds one link per record, not one per pair.
+    """
+    held = edges.select(F.col(record).alias("r"), F.col(key).alias("k")).dropDuplicates()
+    first = held.groupBy("k").agg(F.min("r").alias("first"))
+    roots = link_components(held.join(first, "k"), "r", "first")
+    return (held.select("r").distinct()
+            .join(roots.withColumnRenamed("node", "r"), "r", "left")
+            .select(F.col("r").alias(record), F.coalesce("root", "r").alias("group_id")))

@@ -8,8 +8,9 @@ File-system calls go through Hadoop's ``FileSystem`` so the same code works on
 HDFS, object stores and local disks.
 
 The default root is the folder the cluster names in ``spark.checkpoint.dir``;
-only when none is set (a local session, a test) is a private temporary folder
-created and registered as the checkpoint folder.
+only a local session, where driver and executors are one machine, may leave
+it unset and gets a private temporary folder.  On a cluster each executor would
+write to its own disk there, so a missing setting is an error.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = sc.getCheckpointDir()
     if not root:
+        if not sc.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tellerflow-")
         sc.setCheckpointDir(root)
     elif sc.getCheckpointDir() is None:
