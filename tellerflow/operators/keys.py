@@ -190,8 +190,5 @@ def skew_aware_join(rows: DataFrame, per_key: DataFrame, key: str, count_col: st
     cool = per_key.filter(~(F.col(count_col) > hot_rows) | F.col(count_col).isNull())
     hot_side = bounded_broadcast(hot, max_hot_keys)
     hot_keys = hot.select(key)
-    if how == "left":
-        rest = rows.join(F.broadcast(hot_keys) if hot_side is not hot else hot_keys,
-                         key, "left_anti")
-        return rows.join(hot_side, key, "inner").unionByName(rest.join(cool, key, "left"))
-    return rows.join(hot_side, key, "inner").unionByName(rows.join(cool, key, "inner"))
+    rest = rows.join(F.broadcast(hot_keys) if hot_side is not hot else hot_keys, key, "left_anti")
+    return rows.join(hot_side, key, "inner").unionByName(rest.join(cool, key, how))

@@ -1,9 +1,7 @@
 """Bounded-memory summaries and repeatable sampling.
 
-- ``heavy_hitters``: a Misra-Gries summary per partition, built from Arrow
-  batches with pandas (at most ``k`` counters per task), merged by a small
-  aggregation.  Each estimate undercounts by at most N / (k + 1), so with
-  ``k = 20_000`` every estimate is within 5e-5 * N of the truth.
+- ``heavy_hitters``: exact counts by a partial aggregation, which spills to
+  disk when the items of a task outgrow its memory.
 - ``stratified_sample``: exactly ceil(fraction * n) rows per stratum, chosen by
   a seeded 64-bit hash.  A histogram of the hash's top bits finds, per
   stratum, the bucket where the sample ends; only the rows of that one bucket
@@ -12,70 +10,18 @@
 
 from __future__ import annotations
 
-import math
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# The per-partition summary runs in Python workers; ship this module's code
-# with the task so executors need no copy of the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_SKETCH_SCHEMA = T.StructType([
-    T.StructField("item", T.LongType(), True),
-    T.StructField("count", T.LongType(), False),
-    T.StructField("is_total", T.BooleanType(), False),
-])
-
 
-def _misra_gries(batches, column: str, k: int):
-    counters = pd.Series(dtype="int64")
-    seen = 0
-    for pdf in batches:
-        values = pdf[column]
-        seen += len(values)
-        if len(values) == 0:
-            continue
-        counters = counters.add(values.value_counts(), fill_value=0).astype("int64")
-        if len(counters) > k:
-            # Subtract the (k+1)-th largest count from every counter and drop
-            # those that reach zero: the standard mergeable reduction.
-            cut = counters.nlargest(k + 1).iloc[-1]
-            counters = counters - cut
-            counters = counters[counters > 0]
-    out = pd.DataFrame({"item": counters.index.astype("int64"),
-                        "count": counters.to_numpy(dtype="int64"),
-                        "is_total": False})
-    total = pd.DataFrame({"item": pd.array([None], dtype="Int64"),
-                          "count": [seen], "is_total": [True]})
-    yield pd.concat([out.astype({"item": "Int64"}), total], ignore_index=True)
 
-
-def heavy_hitters(df: DataFrame, column: str, support: float = 0.01,
-                  reject_below: float = 0.005, k: int = 20_000) -> DataFrame:
-    """Items holding at least ``support`` of the non-NULL rows, with estimated counts.
-
-    Items below ``reject_below`` of the rows never appear; items in between
-    may.  Returns ``column, est_count, share``.  One pass over the data; the
-    per-partition summaries are checkpointed so the total is read from them.
-    """
-    rows = df.select(F.col(column).cast("long").alias(column)).filter(F.col(column).isNotNull())
-    sketches = rows.mapInPandas(lambda it: _misra_gries(it, column, k), _SKETCH_SCHEMA)
-    sketches = sketches.checkpoint(eager=True)
-    total = sketches.filter("is_total").agg(F.sum("count")).first()[0] or 0
-    if total == 0:
-        return rows.select(F.col(column), F.lit(0.0).alias("est_count"),
-                           F.lit(0.0).alias("share")).limit(0)
-    threshold = (support + reject_below) / 2 * total
-    merged = (sketches.filter(~F.col("is_total")).groupBy("item")
-              .agg(F.sum("count").cast("double").alias("est_count")))
-    return (merged.filter(F.col("est_count") >= threshold)
-            .select(F.col("item").alias(column), "est_count",
-                    (F.col("est_count") / F.lit(float(total))).alias("share")))
+def heavy_hitters(df: DataFrame, column: str, support: float = 0.01) -> DataFrame:
+    """Items holding at least ``support`` of the non-NULL rows, with counts and shares."""
+    counts = df.filter(F.col(column).isNotNull()).groupBy(column).agg(
+        F.count(F.lit(1)).alias("n"))
+    total = counts.agg(F.sum("n").alias("total"))  # one row
+    return (counts.crossJoin(F.broadcast(total)).filter(F.col("n") >= support * F.col("total"))
+            .select(column, F.col("n").cast("double").alias("est_count"),
+                    (F.col("n") / F.col("total")).alias("share")))
 
 
 def seeded_hash(seed: int, *cols) -> F.Column:
@@ -107,14 +53,11 @@ def stratified_sample(df: DataFrame, stratum: str, row_id: str, fraction: float,
             .filter((F.col("_before") < F.col("_k")) & (F.col("_before") + F.col("_n") >= F.col("_k")))
             .select(F.col(stratum).alias("_s"), F.col("_b").alias("_cut_b"),
                     (F.col("_k") - F.col("_before")).alias("_rest")))
-    # One row per stratum; adaptive execution broadcasts it once its size is known.
-    joined = rows.join(cuts, rows[stratum].eqNullSafe(cuts["_s"]), "inner")
+    # One row per stratum, so the hottest stratum is never shuffled as one key.
+    joined = rows.join(F.broadcast(cuts), rows[stratum].eqNullSafe(cuts["_s"]), "inner")
     whole = joined.filter(F.col("_b") < F.col("_cut_b"))
     edge = joined.filter(F.col("_b") == F.col("_cut_b"))
     rank = F.row_number().over(Window.partitionBy("_s").orderBy("_h", row_id))
     edge_kept = edge.withColumn("_r", rank).filter(F.col("_r") <= F.col("_rest")).drop("_r")
     return whole.unionByName(edge_kept).select(row_id, stratum)
 
-
-def sample_size(n: int, fraction: float) -> int:
-    return math.ceil(n * fraction)

@@ -44,8 +44,8 @@ def approx_amount_quantiles(fact: DataFrame, accuracy: int = 10_000) -> DataFram
 
 
 def approx_heavy_accounts(staged_tx: DataFrame, support: float = 0.01) -> DataFrame:
-    """Accounts carrying at least ``support`` of all transactions, with estimated counts."""
-    return heavy_hitters(staged_tx, "account_id", support=support, reject_below=support / 2)
+    """Accounts carrying at least ``support`` of all transactions, with their counts."""
+    return heavy_hitters(staged_tx, "account_id", support)
 
 
 def sample_by_status(staged_tx: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:

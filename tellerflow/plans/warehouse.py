@@ -174,17 +174,25 @@ def fact_transaction(stg_tx: DataFrame, stg_labels: DataFrame, strict: bool = Tr
     )
 
 
+# Columns that most reports filter or group by.
+FILTERED = {"transactions": ("status", "transaction_date")}
+
+
 def staged(feeds, spec: S.FeedSpec, strict: bool = True) -> DataFrame:
     """A feed as its staging table holds it: one row per key, repeats once.
 
     ``strict`` enforces the key gate (NULL or conflicting keys fail the job).
-    Without it only exact copies are removed, relying on the delivery's
-    promise that rows sharing a key are copies; that plan is a plain
-    aggregation, so filters and projections reach the scan.
+    Without it rows are grouped by their key, relying on the delivery's
+    promise that rows sharing a key are copies.  Columns that a report does
+    not read then leave the plan, so neither the scan nor the shuffle carries
+    them; filters on ``FILTERED`` columns, grouped as well, reach the scan.
     """
     if strict:
         return stage_by_key(feeds[spec.feed], spec.key, spec.staging)
-    return feeds[spec.feed].dropDuplicates()
+    feed = feeds[spec.feed]
+    keys = [*spec.key, *FILTERED.get(spec.feed, ())]
+    rest = [F.max(c).alias(c) for c in feed.columns if c not in keys]
+    return feed.groupBy(*keys).agg(*rest).select(*feed.columns)
 
 
 def star_schema(feeds, as_of: _dt.date | str | None = None, strict: bool = True):

@@ -56,3 +56,12 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf0001):
 def test_reports_without_label_columns_skip_the_labels(spark, sf0001):
     assert "fraud_labels" not in plan_text(jobs.daily_transactions(spark, sf0001))
     assert "fraud_labels" in plan_text(jobs.top_fraud(spark, sf0001))
+
+
+def test_a_daily_report_scans_only_what_it_reads(spark, sf0001):
+    plan = jobs.daily_transactions(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    scan = next(x for x in plan.splitlines() if "FileScan" in x and "transaction_id" in x)
+    columns = scan.split("[", 1)[1].split("]", 1)[0]
+    assert {c.split("#")[0] for c in columns.split(",")} == {
+        "transaction_id", "transaction_date", "amount", "status"}
+    assert "EqualNullSafe(status,SUCCESS)" in scan.split("PushedFilters:")[1]

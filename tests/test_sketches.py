@@ -12,15 +12,14 @@ from tellerflow.operators.sketches import heavy_hitters, stratified_sample
 from tellerflow.plans.customers import customer_contact_groups
 
 
-def test_heavy_hitters_find_a_hot_third_with_tiny_summaries(spark):
+def test_heavy_hitters_are_counted_exactly(spark):
     rnd = random.Random(11)
     ids = [1] * 3000 + [2] * 150 + [3] * 40 + [rnd.randint(10, 5000) for _ in range(5810)]
     rnd.shuffle(ids)
     df = spark.createDataFrame([(i,) for i in ids], "account_id long").repartition(7)
     got = {r.account_id: r.est_count for r in
-           heavy_hitters(df, "account_id", 0.01, 0.005, k=500).collect()}
-    assert set(got) >= {1, 2} and 3 not in got
-    assert abs(got[1] - 3000) <= 0.01 * 3000 and abs(got[2] - 150) <= 0.01 * 9000
+           heavy_hitters(df, "account_id", 0.01).collect()}
+    assert got == {1: 3000, 2: 150}
 
 
 def test_stratified_sample_is_exact_and_repeatable(spark):
