@@ -282,10 +282,6 @@ LOAD_WAREHOUSE_SQL = STAGE_ALL_FEEDS_SQL.replace("feed_rows, ", "feed_rows_unuse
 LOAD_WAREHOUSE_SQL = "SELECT table_name, row_count FROM (" + LOAD_WAREHOUSE_SQL + \
     ")\nUNION ALL\n" + BUILD_STAR_SCHEMA_SQL
 
-REFRESH_REPORTS_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{n}' AS report_name, (SELECT count(*) FROM ({getattr(R, n.upper() + '_SQL')}))"
-    f" AS row_count" for n in REPORT_NAMES)
-
 
 def ingest_csv(spark: SparkSession, path: str, spec: S.FeedSpec, run_dir: str,
                previous_run: str | None = None, multiline: bool = False) -> int:

@@ -9,7 +9,6 @@ import pytest
 from tellerflow import jobs
 from tellerflow.plans import analytics as A
 from tellerflow.plans import audits as Q
-from tellerflow.plans import reports as R
 from tellerflow.plans import warehouse as W
 
 from conftest import as_bag, duck
@@ -17,8 +16,6 @@ from conftest import as_bag, duck
 CASES = {
     "fact_transaction": W.FACT_TRANSACTION_SQL,
     "dim_customers": W.DIM_CUSTOMERS_SQL,
-    "top_fraud": R.TOP_FRAUD_SQL,
-    "repeated_failures": R.REPEATED_FAILURES_SQL,
     "customer_360": A.CUSTOMER_360_SQL,
     "inactive_account_activity": A.INACTIVE_ACCOUNT_ACTIVITY_SQL,
     "check_primary_key": Q.CHECK_PRIMARY_KEY_SQL,

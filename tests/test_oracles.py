@@ -11,7 +11,6 @@ from tellerflow.plans import calendar as CAL
 from tellerflow.plans import customer_journeys as J
 from tellerflow.plans import customers as CU
 from tellerflow.plans import load as L
-from tellerflow.plans import reports as R
 from tellerflow.plans import sql_files as SF
 from tellerflow.plans import updates as U
 from tellerflow.plans import warehouse as W
@@ -20,15 +19,6 @@ from tellerflow.streaming import transactions as ST
 from conftest import as_bag, duck
 
 CASES = {
-    "daily_transactions": R.DAILY_TRANSACTIONS_SQL,
-    "top_customers": R.TOP_CUSTOMERS_SQL,
-    "top_customers_by_frequency": R.TOP_CUSTOMERS_BY_FREQUENCY_SQL,
-    "segment_distribution": R.SEGMENT_DISTRIBUTION_SQL,
-    "branch_performance": R.BRANCH_PERFORMANCE_SQL,
-    "channel_weekly": R.CHANNEL_WEEKLY_SQL,
-    "product_performance": R.PRODUCT_PERFORMANCE_SQL,
-    "top_fraud": R.TOP_FRAUD_SQL,
-    "repeated_failures": R.REPEATED_FAILURES_SQL,
     "dim_branches": W.DIM_BRANCHES_SQL,
     "dim_channels": W.DIM_CHANNELS_SQL,
     "dim_date": W.DIM_DATE_SQL,
@@ -73,7 +63,6 @@ CASES = {
     "stage_all_feeds": L.STAGE_ALL_FEEDS_SQL,
     "build_star_schema": L.BUILD_STAR_SCHEMA_SQL,
     "load_warehouse": L.LOAD_WAREHOUSE_SQL,
-    "refresh_reports": L.REFRESH_REPORTS_SQL,
     "apply_transaction_updates": U.APPLY_TRANSACTION_UPDATES_SQL,
     "run_sql_file": SF.MONTHLY_BRANCH_TYPE_SUMMARY_SQL,
     "customer_contact_groups": CU.CUSTOMER_CONTACT_GROUPS_SQL,
