@@ -87,24 +87,24 @@ def max_rows_in_window(df: DataFrame, entity: str, ts_micros: str | Column,
 
 
 def rows_near(df: DataFrame, entity: str, ts_micros: str | Column, width_micros: int,
-              out_col: str) -> DataFrame:
+              out_col: str, counted: Column | None = None) -> DataFrame:
     """Add ``out_col``: rows of the same entity with time in ``[t - width, t + width]``.
 
-    The row itself is counted.  Rows are bucketed by ``width`` and copied into
-    the neighbouring buckets, so each window is complete inside one
+    The row itself is counted.  With ``counted`` only rows that meet it count.
+    Rows are bucketed by ``width``; their entity and time are copied into the
+    neighbouring buckets, so each window is complete inside one
     (entity, bucket) partition and a hot entity spreads over its buckets.
     """
     us = F.col(ts_micros) if isinstance(ts_micros, str) else ts_micros
     base = df.withColumn("_us", us).withColumn(
         "_bucket", F.floor(F.col("_us") / F.lit(width_micros)).cast("long"))
-    keep = [c for c in base.columns]
-    own = base.withColumn("_own", F.lit(True))
-    after = base.select(*[F.col(c) for c in keep]).withColumn("_bucket", F.col("_bucket") + 1) \
-        .withColumn("_own", F.lit(False))
-    before = base.select(*[F.col(c) for c in keep]).withColumn("_bucket", F.col("_bucket") - 1) \
-        .withColumn("_own", F.lit(False))
+    counts = F.lit(True) if counted is None else F.coalesce(counted, F.lit(False))
+    own = base.withColumn("_counts", counts).withColumn("_own", F.lit(True))
+    copies = own.filter("_counts").select(
+        entity, "_us", "_counts", F.lit(False).alias("_own"),
+        F.explode(F.array(F.col("_bucket") - 1, F.col("_bucket") + 1)).alias("_bucket"))
     w = (Window.partitionBy(entity, "_bucket").orderBy("_us")
          .rangeBetween(-width_micros, width_micros))
-    counted = own.unionByName(after).unionByName(before) \
-        .withColumn(out_col, F.count(F.lit(1)).over(w))
-    return counted.filter(F.col("_own")).drop("_own", "_bucket", "_us")
+    found = own.unionByName(copies, allowMissingColumns=True) \
+        .withColumn(out_col, F.count_if("_counts").over(w))
+    return found.filter(F.col("_own")).drop("_own", "_counts", "_bucket", "_us")
