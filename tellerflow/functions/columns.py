@@ -15,7 +15,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DATE_FORMAT = "yyyy-MM-dd"
-TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
+# yyyy-MM-dd HH:mm:ss with an optional fraction of up to six digits.
+TIMESTAMP_FORM = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 
 # Transaction types that take money out of the account; all others add to it.
 OUTFLOW_TYPES = ("DEBIT", "TRANSFER_OUT", "TARIK_TUNAI", "PEMBAYARAN")
@@ -73,11 +74,16 @@ def parse_date(c: str | Column, fmt: str = DATE_FORMAT, what: str = "date") -> C
     return F.when(bad, fail(F.concat(F.lit(f"bad {what}: "), c))).otherwise(parsed)
 
 
-def parse_timestamp(c: str | Column, fmt: str = TIMESTAMP_FORMAT,
-                    what: str = "timestamp") -> Column:
+def try_timestamp(c: str | Column) -> Column:
+    """Text to a zone-less timestamp, whatever the session's time zone; bad text gives NULL."""
+    c = col(c)
+    return F.when(c.rlike(TIMESTAMP_FORM), c.try_cast("timestamp_ntz"))
+
+
+def parse_timestamp(c: str | Column, what: str = "timestamp") -> Column:
     """Text to a zone-less timestamp with an optional fraction; bad text fails."""
     c = col(c)
-    parsed = F.try_to_timestamp(c, F.lit(fmt)).cast("timestamp_ntz")
+    parsed = try_timestamp(c)
     bad = c.isNotNull() & parsed.isNull()
     return F.when(bad, fail(F.concat(F.lit(f"bad {what}: "), c))).otherwise(parsed)
 
@@ -187,7 +193,8 @@ def micros(ts: str | Column) -> Column:
 
 def hour_start(ts: str | Column) -> Column:
     """The start of the clock hour holding a zone-less timestamp."""
-    return F.to_timestamp_ntz(F.date_format(col(ts), "yyyy-MM-dd HH:00:00"))
+    past = F.pmod(micros(ts), F.lit(3_600_000_000)).cast("decimal(18,0)") / 1_000_000
+    return col(ts) - F.make_dt_interval(secs=past.cast("decimal(18,6)"))
 
 
 def week_start(d: str | Column) -> Column:

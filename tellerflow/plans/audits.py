@@ -150,13 +150,12 @@ def fraud_label_audit(labels: DataFrame, transactions: DataFrame) -> DataFrame:
                       ["transaction_code", "status", "transaction_at"])
           .select("transaction_id", F.col("transaction_code").alias("_tx_code"),
                   F.col("status").alias("_status"),
-                  F.try_to_timestamp("transaction_at", F.lit(C.TIMESTAMP_FORMAT))
-                  .cast("timestamp_ntz").alias("_tx_at"),
+                  C.try_timestamp("transaction_at").alias("_tx_at"),
                   F.lit(True).alias("_present")))
     lb = labels.dropDuplicates()
     j = lb.join(tx, "transaction_id", "left")
     present = F.col("_present").eqNullSafe(True)
-    flagged = F.try_to_timestamp("flagged_at", F.lit(C.TIMESTAMP_FORMAT)).cast("timestamp_ntz")
+    flagged = C.try_timestamp("flagged_at")
     counts = j.agg(
         F.count_if(~present).alias("orphan"),
         F.count_if(present & ~C.is_status("_status", "SUCCESS")).alias("not_success"),

@@ -61,13 +61,7 @@ def _text_form(c: str, t: T.DataType) -> Column:
         return F.when(x, "True").when(~x, "False")
     if isinstance(t, T.DateType):
         return F.date_format(x, "yyyy-MM-dd")
-    if isinstance(t, (T.TimestampNTZType, T.TimestampType)):
-        base = F.date_format(x, "yyyy-MM-dd HH:mm:ss")
-        frac = F.date_format(x, "SSSSSS")
-        trimmed = F.regexp_replace(frac, "0+$", "")
-        return F.when(x.isNull(), None) \
-            .when(trimmed == "", base).otherwise(F.concat(base, F.lit("."), trimmed))
-    return x.cast("string")
+    return x.cast("string")  # timestamps too: a fraction without its closing zeros
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -16,7 +16,7 @@ being finalised when a window closes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -80,6 +80,11 @@ STAGED = T.StructType(list(S.TRANSACTIONS.schema.fields) +
                       [T.StructField("_row_hash", T.LongType())])
 
 
+def row_hash(cols: list[str]) -> Column:
+    """A hash of whole rows; the hash function skips NULLs, so their places are hashed too."""
+    return F.xxhash64(*cols, *[F.col(c).isNull() for c in cols])
+
+
 def stage_transactions_stream(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
     """Upsert streamed transactions into the keyed staging table; returns it.
 
@@ -93,7 +98,7 @@ def stage_transactions_stream(spark: SparkSession, stream: DataFrame, root: str)
         if table.is_committed(batch_id):
             return
         rows = stage_by_key(batch.select(*cols), "transaction_id", "stg_transactions") \
-            .withColumn("_row_hash", F.xxhash64(*cols))
+            .withColumn("_row_hash", row_hash(cols))
         old = table.read(batch_id).select("transaction_id", F.col("_row_hash").alias("_old"))
         j = rows.join(old, "transaction_id", "left")
         assert_empty(j.filter(F.col("_old").isNotNull() & (F.col("_old") != F.col("_row_hash")))
