@@ -133,7 +133,7 @@ def fact_transaction(stg_tx: DataFrame, stg_labels: DataFrame, strict: bool = Tr
     arrived vanish.  Both inputs are unique by transaction_id.  ``strict``
     adds the warehouse's text-length and precision checks (used when the
     table is written); without it the same values are computed with plain
-    casts, so filters on stored columns reach the Parquet scan.
+    casts, so filters reach the scan.  The status is upper-cased, as reports compare it exactly.
     """
     spec = S.FACT_TRANSACTION
     labels = stg_labels.select(
@@ -161,7 +161,7 @@ def fact_transaction(stg_tx: DataFrame, stg_labels: DataFrame, strict: bool = Tr
         ts.alias("transaction_at"),
         text("transaction_type", F.upper("transaction_type")),
         money("amount"), money("balance_before"), money("balance_after"),
-        text("status"),
+        text("status", F.upper("status")),
         text("reference_no"),
         C.text_to_bool("_label_is_fraud").alias("is_fraud"),
         text("fraud_type"),
@@ -288,7 +288,7 @@ fact_transaction AS (
          CAST(t.amount AS DECIMAL(15,2)) AS amount,
          CAST(t.balance_before AS DECIMAL(15,2)) AS balance_before,
          CAST(t.balance_after AS DECIMAL(15,2)) AS balance_after,
-         t.status, t.reference_no,
+         upper(t.status) AS status, t.reference_no,
          coalesce(lower(l.is_fraud) = 'true', false) AS is_fraud,
          l.fraud_type, CAST(l.fraud_score AS DECIMAL(6,4)) AS fraud_score,
          CAST(hour(CAST(t.transaction_at AS TIMESTAMP)) AS SMALLINT) AS transaction_hour,

@@ -24,8 +24,8 @@ def test_report_plans_stay_in_the_jvm_and_avoid_cartesian_products(spark, sf0001
 
 def test_status_filter_reaches_the_transaction_scan(spark, sf0001):
     text = plan_text(jobs.daily_transactions(spark, sf0001))
-    assert "PushedFilters: [EqualNullSafe(status,SUCCESS)" in text or \
-        "EqualNullSafe(status,SUCCESS)" in text
+    scan = next(x for x in text.splitlines() if "FileScan" in x and "transaction_id" in x)
+    assert "upper(status" in scan.split("DataFilters:")[1].split("Format:")[0]
 
 
 def test_reports_prune_label_columns(spark, sf0001):
@@ -59,9 +59,10 @@ def test_reports_without_label_columns_skip_the_labels(spark, sf0001):
 
 
 def test_a_daily_report_scans_only_what_it_reads(spark, sf0001):
-    plan = jobs.daily_transactions(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
-    scan = next(x for x in plan.splitlines() if "FileScan" in x and "transaction_id" in x)
+    text = plan_text(jobs.daily_transactions(spark, sf0001))
+    scan = next(x for x in text.splitlines() if "FileScan" in x and "transaction_id" in x)
     columns = scan.split("[", 1)[1].split("]", 1)[0]
     assert {c.split("#")[0] for c in columns.split(",")} == {
         "transaction_id", "transaction_date", "amount", "status"}
-    assert "EqualNullSafe(status,SUCCESS)" in scan.split("PushedFilters:")[1]
+    # The filter runs below the shuffle that removes repeated rows.
+    assert text.index("upper(status") > text.rindex("Exchange hashpartitioning(transaction_id")
