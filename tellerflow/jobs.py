@@ -17,18 +17,20 @@ from tellerflow.plans import analytics as A
 from tellerflow.plans import audits as Q
 from tellerflow.plans import calendar as CAL
 from tellerflow.plans import customer_journeys as J
+from tellerflow.plans import customer_history as CH
 from tellerflow.plans import customers as CU
 from tellerflow.plans import estimates as E
 from tellerflow.plans import fraud_model as FM
 from tellerflow.plans import load as L
 from tellerflow.plans import reports as R
+from tellerflow.plans import statements as SM
 from tellerflow.plans import updates as U
 from tellerflow.plans import warehouse as W
 from tellerflow.plans.sql_files import MONTHLY_BRANCH_TYPE_SQL_PATH, run_sql_path
 from tellerflow.plans.warehouse import star_schema
 from tellerflow.sources import store
 from tellerflow.sources.csv import read_csv_text, write_csv
-from tellerflow.sources.feeds import feed_path, read_feed, read_feeds
+from tellerflow.sources.feeds import LazyTables, feed_path, read_feed, read_feeds
 from tellerflow.streaming import transactions as ST
 
 AS_OF = _dt.date(2026, 1, 1)
@@ -334,9 +336,15 @@ def export_fact_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_sql_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the packaged monthly branch-type summary SQL over staging and warehouse views."""
     feeds = read_feeds(spark, tables_dir, S.LOAD_FEEDS)
-    views = {s.staging: W.staged(feeds, s) for s in S.LOAD_FEEDS}
-    views.update(star_schema(feeds, AS_OF))
-    return run_sql_path(spark, MONTHLY_BRANCH_TYPE_SQL_PATH, views)
+    tables = {s.staging: (lambda s=s: W.staged(feeds, s)) for s in S.LOAD_FEEDS}
+    built = star_schema(feeds, AS_OF)
+    tables |= {name: (lambda name=name: built[name]) for name in built}
+    return run_sql_path(spark, MONTHLY_BRANCH_TYPE_SQL_PATH, LazyTables(tables))
+
+
+def monthly_branch_type_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Successful value and fraud count per month and branch type, from its SQL file."""
+    return run_sql_path(spark, MONTHLY_BRANCH_TYPE_SQL_PATH, warehouse(spark, tables_dir))
 
 
 # Estimates, samples, linkage, calendar and the fraud model.
@@ -431,3 +439,35 @@ def channel_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dormant_account_reactivation(spark: SparkSession, tables_dir: str) -> DataFrame:
     w = warehouse(spark, tables_dir)
     return J.dormant_account_reactivation(w["fact_transaction"], w["dim_accounts"])
+
+
+# Customer versions, statements and restated totals.
+
+def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return CH.record_deliveries(spark, read_feed(spark, tables_dir, S.CUSTOMERS),
+                                read_feed(spark, tables_dir, S.CUSTOMER_DELIVERIES),
+                                _fresh_root(spark, "customer_history"))
+
+
+def segment_value_over_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return CH.segment_value_over_time(warehouse(spark, tables_dir)["fact_transaction"],
+                                      read_feed(spark, tables_dir, S.CUSTOMERS),
+                                      read_feed(spark, tables_dir, S.CUSTOMER_DELIVERIES))
+
+
+def customer_segment_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return CH.segment_drift(read_feed(spark, tables_dir, S.CUSTOMERS),
+                            read_feed(spark, tables_dir, S.CUSTOMER_DELIVERIES))
+
+
+def account_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SM.account_statements(warehouse(spark, tables_dir)["fact_transaction"])
+
+
+def restate_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the daily totals as first reported, then restate them after all corrections."""
+    root = _fresh_root(spark, "restate_daily_totals")
+    fact = warehouse(spark, tables_dir)["fact_transaction"]
+    SM.store_daily_totals(spark, fact, root)
+    return SM.restate_daily_totals(spark, fact, read_feed(spark, tables_dir, S.TRANSACTION_UPDATES),
+                                   root)

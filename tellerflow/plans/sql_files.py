@@ -1,13 +1,14 @@
 """Running a SQL statement kept in a file against staging and warehouse tables.
 
-Each table is registered as a temporary view under its table name, then the
-file's single statement runs through Spark SQL, so Catalyst plans it like any
-other query.
+The statement names a table as ``{table}``.  Spark SQL plans it like any other
+query, and the session's own views are left alone.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from pathlib import Path
+from string import Formatter
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,14 +16,13 @@ SQL_DIR = Path(__file__).parent / "sql"
 MONTHLY_BRANCH_TYPE_SQL_PATH = str(SQL_DIR / "monthly_branch_type_summary.sql")
 
 
-def run_sql_text(spark: SparkSession, text: str, tables: dict[str, DataFrame]) -> DataFrame:
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    statement = text.strip().rstrip(";")
-    return spark.sql(statement)
+def run_sql_text(spark: SparkSession, text: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Run one statement; of ``tables``, only those that it names are planned."""
+    named = {n: tables[n] for _, n, _, _ in Formatter().parse(text) if n}
+    return spark.sql(text.strip().rstrip(";"), **named)
 
 
-def run_sql_path(spark: SparkSession, path: str, tables: dict[str, DataFrame]) -> DataFrame:
+def run_sql_path(spark: SparkSession, path: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Run the SQL statement held in the file at ``path`` (read on the driver)."""
     return run_sql_text(spark, Path(path).read_text(encoding="utf-8"), tables)
 
@@ -31,14 +31,12 @@ def run_sql_path(spark: SparkSession, path: str, tables: dict[str, DataFrame]) -
 def _monthly_branch_type_duckdb() -> str:
     from tellerflow.plans.warehouse import WAREHOUSE_SQL_WITH
     return WAREHOUSE_SQL_WITH + """
-SELECT d.year, d.month, b.branch_type, count(*) AS tx_count,
-       CAST(sum(f.amount) AS DECIMAL(25,2)) AS tx_value,
+SELECT CAST(f.date_id // 10000 AS INTEGER) AS year,
+       CAST(f.date_id // 100 % 100 AS INTEGER) AS month, b.branch_type,
+       CAST(sum(f.amount) FILTER (WHERE f.status = 'SUCCESS') AS DECIMAL(25,2)) AS tx_value,
        count(*) FILTER (WHERE f.is_fraud) AS fraud_count
-FROM fact_transaction f
-JOIN dim_date d ON f.date_id = d.date_id
-JOIN dim_branches b ON f.branch_id = b.branch_id
-WHERE f.status = 'SUCCESS'
-GROUP BY d.year, d.month, b.branch_type
+FROM fact_transaction f JOIN dim_branches b ON f.branch_id = b.branch_id
+GROUP BY ALL
 """
 
 

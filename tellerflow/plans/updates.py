@@ -24,7 +24,8 @@ from tellerflow.sources import store
 _PREFIX = "applied"
 
 
-def _state_name(root: str, batch: int) -> str:
+def state_name(root: str, batch: int) -> str:
+    """A fresh folder for the state after ``batch``; ``last_applied`` finds it once committed."""
     return store.new_run(root, f"{_PREFIX}-{batch:010d}")
 
 
@@ -68,7 +69,7 @@ def apply_transaction_updates(spark: SparkSession, staged_tx: DataFrame, updates
     steps = [[b] for b in batches] if per_batch else [batches]
     for step in steps:
         corrections = net_corrections(pending.filter(F.col("batch_no").isin(step)))
-        out = _state_name(root, step[-1])
+        out = state_name(root, step[-1])
         upsert_by_key(current, corrections, "transaction_id").write.parquet(out)
         store.commit(spark, out, f"batches {step[0]}..{step[-1]}")
         current = store.spark_read(spark, out)

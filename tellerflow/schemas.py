@@ -123,6 +123,11 @@ TRANSACTION_UPDATES = _feed(
     [("batch_no", INT), ("transaction_id", LONG), ("status", STRING)],
 )
 
+CUSTOMER_DELIVERIES = _feed(
+    "customer_deliveries", "stg_customer_deliveries", ["customer_id", "delivery_no"],
+    [("delivery_no", INT), ("delivered_on", STRING), *CUSTOMERS.columns],
+)
+
 # The seven feeds of the nightly load, parents before children.
 LOAD_FEEDS: tuple[FeedSpec, ...] = (
     BRANCHES, CHANNELS, CALENDAR, CUSTOMERS, ACCOUNTS, TRANSACTIONS, FRAUD_LABELS,

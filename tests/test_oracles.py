@@ -64,6 +64,7 @@ CASES = {
     "build_star_schema": L.BUILD_STAR_SCHEMA_SQL,
     "load_warehouse": L.LOAD_WAREHOUSE_SQL,
     "apply_transaction_updates": U.APPLY_TRANSACTION_UPDATES_SQL,
+    "monthly_branch_type_summary": SF.MONTHLY_BRANCH_TYPE_SUMMARY_SQL,
     "run_sql_file": SF.MONTHLY_BRANCH_TYPE_SUMMARY_SQL,
     "customer_contact_groups": CU.CUSTOMER_CONTACT_GROUPS_SQL,
     "gen_calendar": CAL.GEN_CALENDAR_SQL,
