@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tellerflow import schemas as S
 from tellerflow.plans import analytics as A
@@ -22,6 +23,7 @@ from tellerflow.plans import customers as CU
 from tellerflow.plans import estimates as E
 from tellerflow.plans import fraud_model as FM
 from tellerflow.plans import load as L
+from tellerflow.plans import nightly as N
 from tellerflow.plans import reports as R
 from tellerflow.plans import statements as SM
 from tellerflow.plans import updates as U
@@ -471,3 +473,31 @@ def restate_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     SM.store_daily_totals(spark, fact, root)
     return SM.restate_daily_totals(spark, fact, read_feed(spark, tables_dir, S.TRANSACTION_UPDATES),
                                    root)
+
+
+# The lasting warehouse, night after night.
+
+def _nights(spark: SparkSession, tables_dir: str, root: str):
+    return N.load_nights(spark, root, read_feeds(spark, tables_dir, S.LOAD_FEEDS),
+                         read_feed(spark, tables_dir, S.CUSTOMER_DELIVERIES),
+                         read_feed(spark, tables_dir, S.TRANSACTION_UPDATES), AS_OF)
+
+
+def continue_nightly_load(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Load every night not yet in the warehouse under ``root`` (default: a new one).
+
+    Returns what each night did to the two staging tables that later deliveries feed.
+    """
+    root = root or _fresh_root(spark, "nightly")
+    for _ in _nights(spark, tables_dir, root):
+        pass
+    return N.loaded_rows(spark, root).filter(
+        F.col("table_name").isin(S.CUSTOMERS.staging, S.TRANSACTIONS.staging))
+
+
+def report_stored_warehouse(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Report customers and value per segment from the stored warehouse after every night."""
+    root = root or _fresh_root(spark, "nightly")
+    for _ in _nights(spark, tables_dir, root):
+        reports = N.report_segments(spark, root)
+    return reports

@@ -19,6 +19,7 @@ Every step writes into one run folder (see ``tellerflow.sources.store``):
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,13 +64,18 @@ def stage_feeds(spark: SparkSession, feeds: dict[str, DataFrame], run_dir: str,
 
 
 # Parents before children; each entry names the staging feeds it reads.
-_BUILD_ORDER = ("dim_branches", "dim_channels", "dim_date", "dim_customers", "dim_accounts",
+BUILD_ORDER = ("dim_branches", "dim_channels", "dim_date", "dim_customers", "dim_accounts",
                 "fact_transaction")
 _PARENTS = {"dim_customers": {"dim_branches"},
             "dim_accounts": {"dim_customers", "dim_branches"},
             "fact_transaction": {"dim_branches", "dim_channels", "dim_date", "dim_customers",
                                  "dim_accounts"}}
 
+# The feeds that each table is built from.
+FEEDS_OF = {"dim_branches": ("branches",), "dim_channels": ("channels",),
+            "dim_date": ("calendar_days",), "dim_customers": ("customers",),
+            "dim_accounts": ("accounts",), "fact_transaction": ("transactions", "fraud_labels")}
+
 
 def _with_parents(tables) -> list[str]:
     want = set(tables)
@@ -81,10 +87,11 @@ def _with_parents(tables) -> list[str]:
                 if p not in want:
                     want.add(p)
                     changed = True
-    return [t for t in _BUILD_ORDER if t in want]
+    return [t for t in BUILD_ORDER if t in want]
 
 
-def _build(name: str, staged: dict[str, DataFrame], as_of) -> DataFrame:
+def build_table(name: str, staged: Mapping[str, DataFrame], as_of) -> DataFrame:
+    """One warehouse table from the staging tables, given by feed name."""
     if name == "dim_branches":
         return W.dim_branches(staged["branches"], as_of)
     if name == "dim_channels":
@@ -98,14 +105,13 @@ def _build(name: str, staged: dict[str, DataFrame], as_of) -> DataFrame:
     return W.fact_transaction(staged["transactions"], staged["fraud_labels"])
 
 
-def check_relations(spark: SparkSession, run_dir: str, spec: S.TableSpec,
-                    child: DataFrame | None = None) -> None:
-    """Fail when a non-NULL foreign key of ``spec`` has no parent row in the run."""
+def check_relations(spec: S.TableSpec, child: DataFrame,
+                    tables: Mapping[str, DataFrame]) -> None:
+    """Fail when a non-NULL foreign key of ``spec`` has no parent row in ``tables``."""
     if not spec.parents:
         return
-    child = store.read_table(spark, run_dir, spec.name) if child is None else child
     rels = [(f"{spec.name}.{column} has values missing from {parent}", column,
-             store.read_table(spark, run_dir, parent), parent_key)
+             tables[parent], parent_key)
             for column, parent, parent_key in spec.parents]
     found = relation_orphans(child, rels).take(5)
     if found:
@@ -114,22 +120,28 @@ def check_relations(spark: SparkSession, run_dir: str, spec: S.TableSpec,
 
 def build_star_schema(spark: SparkSession, staged: dict[str, DataFrame], run_dir: str,
                       as_of: _dt.date | str | None = None,
-                      tables=_BUILD_ORDER) -> list[str]:
+                      tables=BUILD_ORDER) -> list[str]:
     """Build, write and check the requested tables (and their parents)."""
-    built = []
+    built: dict[str, DataFrame] = {}
     for name in _with_parents(tables):
-        spec = S.TABLES_BY_NAME[name]
-        store.write_table(_build(name, staged, as_of), run_dir, name)
-        written = store.read_table(spark, run_dir, name)
-        if name != "fact_transaction":
-            # Dimensions are small: recheck the key on what was written.  The
-            # fact's key is unique by construction (both inputs passed the
-            # staging gate and the label join is on that key).
-            assert_empty(key_violations(written.select(spec.key), spec.key),
-                         f"{name}: repeated or NULL {spec.key}")
-        check_relations(spark, run_dir, spec, written)
-        built.append(name)
-    return built
+        built[name] = write_checked(spark, name, staged, run_dir, as_of, built)
+    return list(built)
+
+
+def write_checked(spark: SparkSession, name: str, staged: Mapping[str, DataFrame], run_dir: str,
+                  as_of: _dt.date | str | None, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Build and write one warehouse table, then check its key and its relations."""
+    spec = S.TABLES_BY_NAME[name]
+    store.write_table(build_table(name, staged, as_of), run_dir, name)
+    written = store.read_table(spark, run_dir, name)
+    if name != "fact_transaction":
+        # Dimensions are small: recheck the key on what was written.  The
+        # fact's key is unique by construction (both inputs passed the
+        # staging gate and the label join is on that key).
+        assert_empty(key_violations(written.select(spec.key), spec.key),
+                     f"{name}: repeated or NULL {spec.key}")
+    check_relations(spec, written, parents)
+    return written
 
 
 def load_warehouse(spark: SparkSession, feeds: dict[str, DataFrame], root: str,
@@ -158,14 +170,10 @@ def stage_all_feeds(spark: SparkSession, feeds: dict[str, DataFrame], root: str)
 
 
 def build_from_feeds(spark: SparkSession, feeds: dict[str, DataFrame], root: str,
-                     as_of: _dt.date | str | None = None, tables=_BUILD_ORDER) -> str:
+                     as_of: _dt.date | str | None = None, tables=BUILD_ORDER) -> str:
     """Stage the feeds needed by ``tables`` and build them in a new committed run."""
     needed = _with_parents(tables)
-    feed_for = {"dim_branches": ["branches"], "dim_channels": ["channels"],
-                "dim_date": ["calendar_days"], "dim_customers": ["customers"],
-                "dim_accounts": ["accounts"],
-                "fact_transaction": ["transactions", "fraud_labels"]}
-    specs = tuple(s for s in S.LOAD_FEEDS if any(s.feed in feed_for[t] for t in needed))
+    specs = tuple(s for s in S.LOAD_FEEDS if any(s.feed in FEEDS_OF[t] for t in needed))
     run_dir = store.new_run(root)
     staged = stage_feeds(spark, feeds, run_dir, None, specs)
     build_star_schema(spark, staged, run_dir, as_of, tables)
@@ -177,11 +185,11 @@ def build_counts(spark: SparkSession, feeds: dict[str, DataFrame], root: str,
                  as_of: _dt.date | str | None = None) -> DataFrame:
     """The transform step: the six tables built from staged feeds, with row counts."""
     run_dir = build_from_feeds(spark, feeds, root, as_of)
-    return _counts(spark, run_dir, list(_BUILD_ORDER))
+    return _counts(spark, run_dir, list(BUILD_ORDER))
 
 
 def warehouse_tables(spark: SparkSession, run_dir: str) -> dict[str, DataFrame]:
-    return {t: store.read_table(spark, run_dir, t) for t in _BUILD_ORDER}
+    return {t: store.read_table(spark, run_dir, t) for t in BUILD_ORDER}
 
 
 REPORT_NAMES = ("daily_transactions", "top_customers", "segment_distribution",

@@ -73,20 +73,6 @@ class Files:
         finally:
             out.close()
 
-    def read_text(self, path: str) -> str:
-        stream = self._fs.open(self._Path(path))
-        try:
-            chunks = []
-            buf = bytearray(4096)
-            while True:
-                n = stream.read(buf)
-                if n is None or n < 0:
-                    break
-                chunks.append(bytes(buf[:n]))
-            return b"".join(chunks).decode("utf-8")
-        finally:
-            stream.close()
-
 
 def _stamp() -> str:
     return _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")

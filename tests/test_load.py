@@ -95,7 +95,7 @@ def test_updates_collapsed_equals_batch_by_batch_and_resume(spark, sf0001, scrat
                                        per_batch=True)
     assert U.last_applied(spark, root)[0] == 2
     half = U.net_corrections(updates.filter(F.col("batch_no") == 3)).limit(5)
-    upsert_by_key(done, half, "transaction_id").write.parquet(U._state_name(root, 3))
+    upsert_by_key(done, half, "transaction_id").write.parquet(U.state_name(root, 3))
     resumed = U.apply_transaction_updates(spark, staged_tx, updates, root)
     assert as_bag(resumed.collect()) == collapsed
     again = U.apply_transaction_updates(spark, staged_tx, updates, root)
