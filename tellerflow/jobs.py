@@ -22,6 +22,7 @@ from tellerflow.plans import customer_history as CH
 from tellerflow.plans import customers as CU
 from tellerflow.plans import estimates as E
 from tellerflow.plans import fraud_model as FM
+from tellerflow.plans import lapse_risk as LR
 from tellerflow.plans import load as L
 from tellerflow.plans import nightly as N
 from tellerflow.plans import reports as R
@@ -475,6 +476,11 @@ def restate_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    root)
 
 
+def customer_lapse_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store.shared_root(spark)  # checkpoints need the cluster's checkpoint folder
+    return LR.lapse_risk(read_feed(spark, tables_dir, S.TRANSACTIONS), _dt.date(2025, 10, 1))
+
+
 # The lasting warehouse, night after night.
 
 def _nights(spark: SparkSession, tables_dir: str, root: str):
