@@ -85,29 +85,41 @@ def row_hash(cols: list[str]) -> Column:
     return F.xxhash64(*cols, *[F.col(c).isNull() for c in cols])
 
 
-def stage_transactions_stream(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
+def staging_table(spark: SparkSession, root: str) -> SegmentTable:
+    """The staging table that ``stage_transactions_stream`` keeps under ``root``."""
+    return SegmentTable(spark, f"{root}/stg_transactions", STAGED)
+
+
+def stage_micro_batch(table: SegmentTable, batch: DataFrame, batch_id: int,
+                      merge_after: int = 32) -> None:
+    """Add a micro-batch's new rows; a replayed micro-batch changes nothing.
+
+    The folders of ``merge_after`` micro-batches are merged into one.
+    """
+    if table.is_committed(batch_id):
+        return
+    cols = S.TRANSACTIONS.names
+    rows = stage_by_key(batch.select(*cols), "transaction_id", "stg_transactions") \
+        .withColumn("_row_hash", row_hash(cols))
+    old = table.read(batch_id).select("transaction_id", F.col("_row_hash").alias("_old"))
+    j = rows.join(old, "transaction_id", "left")
+    assert_empty(j.filter(F.col("_old").isNotNull() & (F.col("_old") != F.col("_row_hash")))
+                 .select("transaction_id"),
+                 "stg_transactions: key arrived again with a different row")
+    table.append(j.filter(F.col("_old").isNull()).drop("_old"), batch_id)
+    table.compact(batch_id, merge_after)
+
+
+def stage_transactions_stream(spark: SparkSession, stream: DataFrame, root: str,
+                              merge_after: int = 32) -> DataFrame:
     """Upsert streamed transactions into the keyed staging table; returns it.
 
     A key arriving again with the same row changes nothing; with a different
     row the job stops with an error.
     """
-    table = SegmentTable(spark, f"{root}/stg_transactions", STAGED)
-    cols = S.TRANSACTIONS.names
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if table.is_committed(batch_id):
-            return
-        rows = stage_by_key(batch.select(*cols), "transaction_id", "stg_transactions") \
-            .withColumn("_row_hash", row_hash(cols))
-        old = table.read(batch_id).select("transaction_id", F.col("_row_hash").alias("_old"))
-        j = rows.join(old, "transaction_id", "left")
-        assert_empty(j.filter(F.col("_old").isNotNull() & (F.col("_old") != F.col("_row_hash")))
-                     .select("transaction_id"),
-                     "stg_transactions: key arrived again with a different row")
-        table.append(j.filter(F.col("_old").isNull()).drop("_old"), batch_id)
-        table.compact(batch_id)
-
-    run_until_caught_up(stream, handle, root)
+    table = staging_table(spark, root)
+    run_until_caught_up(stream, lambda batch, batch_id: stage_micro_batch(
+        table, batch, batch_id, merge_after), root)
     return table.read().drop("_row_hash")
 
 
