@@ -330,7 +330,7 @@ def apply_transaction_updates(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def export_fact_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    fact = warehouse(spark, tables_dir)["fact_transaction"]
+    fact = star_schema(read_feeds(spark, tables_dir), AS_OF)["fact_transaction"]
     out = f"{_fresh_root(spark, 'export_fact_csv')}/fact_transaction_csv"
     write_csv(fact, out)
     return read_csv_text(spark, out, S.FACT_TRANSACTION.names, na_tokens=("",), multiline=True)
