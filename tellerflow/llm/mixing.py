@@ -139,10 +139,14 @@ def copies_to_take(docs: DataFrame, weights: tuple = (5, 2, 1), most: float = 3.
 def mix(docs: DataFrame, weights: tuple = (5, 2, 1), most: float = 3.0) -> DataFrame:
     """The mixed corpus: every document as many times as taken, numbered in ``copy``.
 
-    ``doc_id`` must be unique.  Documents taken zero times are absent.
+    Rows that share an id or have none are settled one by one.  Rows equal in all
+    columns are numbered together.  Documents taken zero times are absent.
     """
-    taken = copies_to_take(docs, weights, most).filter(F.col("copies") > 0).select(
-        F.col("doc_id").alias("_id"), F.col("copies").cast("int").alias("_copies"))
-    joined = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_id")))
-    return joined.select(*[docs[c] for c in docs.columns], F.explode(
+    columns = [F.col(f"`{n}`") for n in docs.columns]
+    keyed = docs.withColumn("_key", F.xxhash64(*columns, *[c.isNull() for c in columns]))
+    taken = (copies_to_take(keyed, weights, most, doc_id="_key").groupBy("doc_id")
+             .agg(F.sum("copies").cast("int").alias("_copies")).filter(F.col("_copies") > 0)
+             .withColumnRenamed("doc_id", "_key"))
+    joined = keyed.dropDuplicates(["_key"]).join(taken, "_key")
+    return joined.select(*columns, F.explode(
         F.sequence(F.lit(1), F.col("_copies"))).alias("copy"))

@@ -143,12 +143,16 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 
 def keep_one_per_group(docs: DataFrame, words: int = 3, radius: int = 3) -> DataFrame:
-    """Documents whose id names their group: one of each group of near-duplicates.
+    """One document of each group of near-duplicates: that with the smallest id.
 
-    Rows repeating a kept id are copies of one document, so one of them stays.
+    Rows are told apart by id and text together, so different texts stay when
+    they share an id or have none.  Rows equal in both are copies, and one stays.
     """
-    kept = (near_duplicates(docs, words=words, radius=radius)
-            .filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct())
-    once = docs.dropDuplicates(["doc_id"])
-    return once.join(kept.withColumnRenamed("doc_id", "_kept"),
-                     F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    keyed = docs.withColumn("_key", F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text"))
+    groups = near_duplicates(keyed, "_key", words=words, radius=radius).select(
+        F.col("doc_id").alias("_key"), "component_id").distinct()
+    ids = keyed.groupBy("_key").agg(F.min("doc_id").alias("id"))
+    kept = (groups.join(ids, "_key").groupBy("component_id")
+            .agg(F.min(F.struct(F.col("id").isNull(), "id", "_key")).alias("first"))
+            .select(F.col("first._key").alias("_key")))
+    return keyed.dropDuplicates(["_key"]).join(kept, "_key", "left_semi").drop("_key")

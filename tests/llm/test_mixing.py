@@ -70,3 +70,11 @@ def test_odd_rows(spark):
     assert len(rows) == 4 and sum(r["size"] * r.copies for r in rows) == 2
     assert mixing.copies_to_take(docs.limit(0)).count() == 0
     assert mixing.mix(docs.filter("source = 's'")).columns == [*docs.columns, "copy"]
+
+
+def test_documents_without_an_own_id_are_not_multiplied(spark):
+    docs = spark.createDataFrame([(None, "s", f"word{i} and more") for i in range(8)]
+                                 + [(7, "s", "some text"), (7, "s", "other text")],
+                                 "doc_id long, source string, text string")
+    rows = mixing.mix(docs, most=1.0).collect()
+    assert len(rows) == len({r.text for r in rows}) == 10

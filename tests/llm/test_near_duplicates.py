@@ -83,3 +83,14 @@ def test_odd_rows_get_a_defined_group(spark):
         (-1, -1), (3, 3), (5, 3), (8, 8), (9, 8), (9, 8)]
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
     assert sorted(r.doc_id or -1 for r in simhash.keep_one_per_group(docs).collect()) == [-1, 3, 8]
+
+
+def test_different_texts_without_an_own_id_all_stay(spark):
+    texts = ["one text that stands alone", "quite another set of plain words",
+             "a third piece about something else", "nothing here is like the rest"]
+    docs = spark.createDataFrame(
+        [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (7, texts[3]),
+         (9, texts[0])], "doc_id long, text string")
+    rows = simhash.keep_one_per_group(docs).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in rows) == sorted(
+        [(9, texts[0]), (0, texts[1]), (7, texts[2]), (7, texts[3])])
