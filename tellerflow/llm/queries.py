@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+from zlib import crc32
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerflow.llm import (decontamination, fingerprints, masked_lm, mixing, quality,
-                            passages, secret_scan, simhash, toxicity)
+from tellerflow.llm import (decontamination, fingerprints, masked_lm, mixing, packing,
+                            passages, quality, search, secret_scan, simhash, toxicity)
 from tellerflow.llm import token_counts as counts
 
 
@@ -75,3 +78,28 @@ def fluency_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """List documents that share long passages, and where, to train on each passage once."""
     return passages.repeated_passages(_table(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Plan training sequences of 2,048 tokens; a checksum stands for each piece's token ids.
+
+    The vocabulary is the word tokenizer in the folder that TOKENIZER_DIR names.
+    """
+    packed = packing.pack(_table(spark, folder, "documents"),
+                          os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+    def checksums(batches):
+        for batch in batches:
+            ids = batch["ids"]
+            ends, values = ids.offsets.to_numpy(), ids.values.to_numpy().astype("<u4", copy=False)
+            sums = np.array([crc32(values[a:b]) for a, b in zip(ends, ends[1:])], dtype=np.int64)
+            yield batch.set_column(4, "ids_crc32", pa.array(sums))
+
+    return packed.mapInArrow(checksums, "doc_id long, piece int, start long, length long, "
+                                        "ids_crc32 long, sequence_id long, offset long")
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents closest to each benchmark item by their words, to review for leaks."""
+    return search.rank_documents(_table(spark, folder, "documents"),
+                                 _table(spark, folder, "benchmark"))
