@@ -15,6 +15,7 @@ every piece its place in the plan, without sorting or regrouping the pieces.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -29,13 +30,21 @@ from tellerflow.llm.texts import map_rows, saved, utf8
 RANKS = 1 << 44  # more pieces of one length than any corpus holds
 
 
+# Runs of letters, and of everything else, in lower-cased Latin-1 text.
+LATIN = re.compile("[a-zªµºß-öø-ÿ]+|[^a-zªµºß-öø-ÿ]+")
+
+
 class Encoder(dict):
     """Token ids, as little-endian bytes, of the parts between white space.
 
-    It is meant for tokenizers that drop white space and never join characters across it.
-    The ids of a text are then those of its parts, and frequent parts are encoded once.
+    It is meant for tokenizers that lower-case, drop white space, and split letters from other
+    characters, except for contractions such as "it's".  The ids of a text are then those of
+    its parts, and those of most parts are those of their runs of letters and of other characters.
+    Parts and words that were met lately are kept, so that most are encoded once.
     """
 
+    kept = 500_000
+
     def __init__(self, definition: str):
         super().__init__()
         self.definition = definition
@@ -44,25 +53,45 @@ class Encoder(dict):
     def __reduce__(self):
         return Encoder, (self.definition,)
 
-    def _encode(self, parts: list[bytes]) -> list[bytes]:
+    def _start(self) -> None:
+        self.tokenizer = Tokenizer.from_str(self.definition)
+        self.words = {}
+        # How the tokenizer writes the bytes of each Latin-1 letter.
+        self.letters = {ord(c): self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0]
+                        for c in map(chr, range(256)) if c.isalpha()}
+
+    def _run(self, run: str) -> bytes:
+        ids = self.words.get(run)
+        if ids is None:
+            if run.isalpha():
+                found = [t.id for t in self.tokenizer.model.tokenize(run.translate(self.letters))]
+            else:
+                found = self.tokenizer.encode(run, add_special_tokens=False).ids
+            ids = self.words[run] = np.array(found, dtype="<u4").tobytes()
+        return ids
+
+    def __missing__(self, part: bytes) -> bytes:
+        text = part.decode()
+        if "'" in text or "<|" in text or max(text) > "ÿ":
+            found = self.tokenizer.encode(text, add_special_tokens=False).ids
+            ids = np.array(found, dtype="<u4").tobytes()
+        else:
+            ids = b"".join(map(self._run, LATIN.findall(text.lower())))
+        if len(part) <= 100:  # longer strings hardly come again
+            self[part] = ids
+        return ids
+
+    def encode(self, text: bytes) -> bytes:
+        """The ids of a whole UTF-8 text."""
         if self.tokenizer is None:
-            self.tokenizer = Tokenizer.from_str(self.definition)
-        found = self.tokenizer.encode_batch_fast([p.decode() for p in parts],
-                                                 add_special_tokens=False)
-        return [np.array(f.ids, dtype="<u4").tobytes() for f in found]
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of whole UTF-8 texts."""
-        if len(self) > 1_000_000:
+            self._start()
+        if len(self) > self.kept:
             self.clear()
-        split = [t.split() for t in texts]  # on bytes: ASCII white space only
-        new = list({p for parts in split for p in parts if p not in self})
-        self.update(zip(new, self._encode(new)))
-        out = [b"".join(map(self.__getitem__, parts)) for parts in split]
-        for part in new:
-            if len(part) > 100:  # long strings hardly come again
-                del self[part]
-        return out
+        if len(self.words) > self.kept:
+            self.words.clear()
+        if b"<|" not in text:  # special tokens keep their case
+            text = text.lower()
+        return b"".join(map(self.__getitem__, text.split()))  # on bytes: ASCII white space only
 
 
 class Cutter:
@@ -76,8 +105,8 @@ class Cutter:
         task = TaskContext.get().partitionId()
         last = np.array([self.end], dtype="<u4").tobytes()
         out = {n: [] for n in ("doc_id", "piece", "start", "length", "ids", "task", "nth")}
-        for (doc_id, _), ids in zip(part, self.encoder.value.encode([r[1] for r in part])):
-            ids = np.frombuffer(ids + last, dtype="<i4")
+        for doc_id, text in part:
+            ids = np.frombuffer(self.encoder.value.encode(text) + last, dtype="<i4")
             for piece, start in enumerate(range(0, len(ids), self.size)):
                 cut = ids[start:start + self.size]
                 row = (doc_id, piece, start, len(cut), cut, task, self.seen[len(cut)])
@@ -184,7 +213,7 @@ def pack(docs: DataFrame, tokenizer: str, size: int = 2048, end: int = 0,
     A document is its token ids and the id ``end``; a NULL text counts as empty.
     Documents longer than ``size`` are cut, and only they.  The pieces of a sequence
     follow each other from offset 0 without gaps.  ``tokenizer`` is the path of a JSON
-    definition that drops white space; it is read where the job is started.
+    definition as ``Encoder`` needs it; it is read where the job is started.
     Repeated rows are packed as often as they occur.
     """
     with open(tokenizer, encoding="utf-8") as file:
