@@ -43,7 +43,7 @@ class Encoder(dict):
     Parts and words that were met lately are kept, so that most are encoded once.
     """
 
-    kept = 500_000
+    kept = 250_000
 
     def __init__(self, definition: str):
         super().__init__()
@@ -103,14 +103,15 @@ class Cutter:
 
     def __call__(self, part: list[tuple]) -> dict:
         task = TaskContext.get().partitionId()
-        last = np.array([self.end], dtype="<u4").tobytes()
+        last, wide = np.array([self.end], dtype="<u4").tobytes(), 4 * self.size
         out = {n: [] for n in ("doc_id", "piece", "start", "length", "ids", "task", "nth")}
         for doc_id, text in part:
-            ids = np.frombuffer(self.encoder.value.encode(text) + last, dtype="<i4")
-            for piece, start in enumerate(range(0, len(ids), self.size)):
-                cut = ids[start:start + self.size]
-                row = (doc_id, piece, start, len(cut), cut, task, self.seen[len(cut)])
-                self.seen[len(cut)] += 1
+            ids = self.encoder.value.encode(text) + last
+            for piece, at in enumerate(range(0, len(ids), wide)):
+                cut = ids[at:at + wide]
+                n = len(cut) // 4
+                row = (doc_id, piece, at // 4, n, cut, task, self.seen[n])
+                self.seen[n] += 1
                 for column, value in zip(out.values(), row):
                     column.append(value)
         return out
@@ -212,7 +213,8 @@ def pack(docs: DataFrame, tokenizer: str, size: int = 2048, end: int = 0,
 
     A document is its token ids and the id ``end``; a NULL text counts as empty.
     Documents longer than ``size`` are cut, and only they.  The pieces of a sequence
-    follow each other from offset 0 without gaps.  ``tokenizer`` is the path of a JSON
+    follow each other from offset 0 without gaps.  ``ids`` holds a piece's ids as unsigned
+    little-endian 32-bit numbers.  ``tokenizer`` is the path of a JSON
     definition as ``Encoder`` needs it; it is read where the job is started.
     Repeated rows are packed as often as they occur.
     """
@@ -220,7 +222,7 @@ def pack(docs: DataFrame, tokenizer: str, size: int = 2048, end: int = 0,
         encoder = docs.sparkSession.sparkContext.broadcast(Encoder(file.read()))
     rows = docs.select(F.col(doc_id).cast("long"), utf8(text))
     pieces = saved(map_rows(rows, Cutter(encoder, size, end),
-                            "doc_id long, piece int, start long, length long, ids array<int>, "
+                            "doc_id long, piece int, start long, length long, ids binary, "
                             "task int, nth long", text_at=1), "packing")
     per_task = saved(pieces.groupBy("length", "task").agg(F.count(F.lit(1)).alias("n")), "packing")
     plan = Plan(dict(per_task.groupBy("length").agg(F.sum("n")).collect()), size)  # size rows at most
@@ -238,4 +240,4 @@ def pack(docs: DataFrame, tokenizer: str, size: int = 2048, end: int = 0,
                 names=[*batch.schema.names[:5], "sequence_id", "offset"])
 
     return numbered.mapInArrow(place, "doc_id long, piece int, start long, length long, "
-                                      "ids array<int>, sequence_id long, offset long")
+                                      "ids binary, sequence_id long, offset long")

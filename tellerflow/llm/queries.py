@@ -3,10 +3,7 @@
 from __future__ import annotations
 
 import os
-from zlib import crc32
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,16 +84,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """
     packed = packing.pack(_table(spark, folder, "documents"),
                           os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-
-    def checksums(batches):
-        for batch in batches:
-            ids = batch["ids"]
-            ends, values = ids.offsets.to_numpy(), ids.values.to_numpy().astype("<u4", copy=False)
-            sums = np.array([crc32(values[a:b]) for a, b in zip(ends, ends[1:])], dtype=np.int64)
-            yield batch.set_column(4, "ids_crc32", pa.array(sums))
-
-    return packed.mapInArrow(checksums, "doc_id long, piece int, start long, length long, "
-                                        "ids_crc32 long, sequence_id long, offset long")
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         "sequence_id", "offset")
 
 
 def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -27,13 +28,13 @@ def test_pieces_hold_all_tokens_and_fill_sequences(spark, tokenizer):
     plain = Tokenizer.from_file(tokenizer)
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in got:
-        assert len(r.ids) == r.length
+        assert len(r.ids) == 4 * r.length
         pieces[r.doc_id].append(r)
         sequences[r.sequence_id].append((r.offset, r.length))
     for doc_id, text, _ in rows:
         own = sorted(pieces[doc_id], key=lambda r: r.piece)
         ids = plain.encode(text or "", add_special_tokens=False).ids + [0]
-        assert [i for r in own for i in r.ids] == ids
+        assert list(np.frombuffer(b"".join(r.ids for r in own), "<u4")) == ids
         assert [r.start for r in own] == list(range(0, len(ids), 64))
         assert all(r.length == 64 for r in own[:-1])
     for placed in sequences.values():
@@ -55,7 +56,7 @@ def test_every_piece_gets_one_place(lengths):
     filled = defaultdict(list)
     for length, n in counts.items():
         for rank in range(n):
-            sequence, offset = plan.place(packing.np.array([length]), packing.np.array([rank]))
+            sequence, offset = plan.place(np.array([length]), np.array([rank]))
             filled[int(sequence[0])] += range(int(offset[0]), int(offset[0]) + length)
     assert len(filled) == plan.sequences
     assert all(sorted(f) == list(range(len(f))) and len(f) <= 64 for f in filled.values())
