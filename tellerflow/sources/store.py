@@ -73,6 +73,13 @@ class Files:
         finally:
             out.close()
 
+    def read_text(self, path: str) -> str:
+        source = self._fs.open(self._Path(path))
+        try:
+            return bytes(source.readAllBytes()).decode("utf-8")
+        finally:
+            source.close()
+
 
 def _stamp() -> str:
     return _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
