@@ -25,6 +25,7 @@ from tellerflow.plans import fraud_model as FM
 from tellerflow.plans import lapse_risk as LR
 from tellerflow.plans import load as L
 from tellerflow.plans import nightly as N
+from tellerflow.plans import report_changes as RC
 from tellerflow.plans import reports as R
 from tellerflow.plans import statements as SM
 from tellerflow.plans import updates as U
@@ -507,3 +508,11 @@ def report_stored_warehouse(spark: SparkSession, tables_dir: str, root: str | No
     for _ in _nights(spark, tables_dir, root):
         reports = N.report_segments(spark, root)
     return reports
+
+
+def report_changes_by_night(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Keep the eight standard reports current after every night; returns how many rows changed."""
+    root = root or _fresh_root(spark, "nightly")
+    for _ in _nights(spark, tables_dir, root):
+        changes = RC.report_changes(spark, root)
+    return changes
