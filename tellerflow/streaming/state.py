@@ -18,8 +18,9 @@ results such as daily totals).
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tellerflow.sources import store
@@ -32,10 +33,12 @@ def _batch_of(name: str) -> int:
 class _BatchFolders:
     prefix = "part"
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
+                 parts: tuple[str, Column] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.parts = parts
         self.files = store.Files(spark, self.root)
 
     def _committed(self) -> list[tuple[int, str]]:
@@ -53,9 +56,16 @@ class _BatchFolders:
         if self.is_committed(batch_id):
             return
         path = f"{self.root}/{self.prefix}-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        df.write.parquet(path)
+        self._save(df, path)
         store.commit(self.spark, path, f"batch {batch_id}")
 
+    def _save(self, df: DataFrame, path: str) -> None:
+        if self.parts is None:
+            df.write.parquet(path)
+        else:
+            name, value = self.parts
+            df.withColumn(name, value).repartition(name).write.partitionBy(name).parquet(path)
+
     def _empty(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema)
 
@@ -68,6 +78,9 @@ class SegmentTable(_BatchFolders):
     batch.  A read before batch ``b`` takes the newest base covering only
     batches below ``b`` plus the segments after it, which are the same rows
     the segments alone hold, so replays stay exact.
+
+    With ``parts``, a name and an expression with few values, every folder is divided by
+    that value.  Readers can then open only the parts they need.
     """
 
     prefix = "seg"
@@ -95,8 +108,13 @@ class SegmentTable(_BatchFolders):
                   if b > covered and (before_batch is None or b < before_batch)]
         return paths
 
-    def read(self, before_batch: int | None = None) -> DataFrame:
+    def read(self, before_batch: int | None = None, parts: Collection | None = None) -> DataFrame:
+        """The rows of all batches before ``before_batch``, or only of some ``parts``."""
         paths = self._paths(before_batch)
+        if self.parts is not None:
+            wanted = None if parts is None else {f"{self.parts[0]}={p}" for p in parts}
+            paths = [f"{path}/{folder}" for path in paths for folder in self.files.subdirs(path)
+                     if "=" in folder and (wanted is None or folder in wanted)]
         if not paths:
             return self._empty()
         return self.spark.read.schema(self.schema).parquet(*paths)
@@ -110,10 +128,10 @@ class SegmentTable(_BatchFolders):
         if len(pending) < min_segments:
             return False
         rows = self.read(through_batch + 1)
-        if target_files:
+        if target_files and self.parts is None:
             rows = rows.repartition(target_files)
         path = f"{self.root}/{self.base_prefix}-{through_batch:012d}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(path)
+        self._save(rows, path)
         store.commit(self.spark, path, f"batches up to {through_batch}")
         return True
 

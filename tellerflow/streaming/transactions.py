@@ -78,6 +78,12 @@ def _with_day(batch: DataFrame) -> DataFrame:
 
 STAGED = T.StructType(list(S.TRANSACTIONS.schema.fields) +
                       [T.StructField("_row_hash", T.LongType())])
+# Ids follow the order of arrival, so a micro-batch meets few blocks of so many ids.
+IDS_PER_BLOCK = 1_000_000
+
+
+def _id_block() -> Column:
+    return F.floor(F.col("transaction_id") / IDS_PER_BLOCK)
 
 
 def row_hash(cols: list[str]) -> Column:
@@ -87,13 +93,16 @@ def row_hash(cols: list[str]) -> Column:
 
 def staging_table(spark: SparkSession, root: str) -> SegmentTable:
     """The staging table that ``stage_transactions_stream`` keeps under ``root``."""
-    return SegmentTable(spark, f"{root}/stg_transactions", STAGED)
+    return SegmentTable(spark, f"{root}/stg_transactions", STAGED,
+                        ("id_block", _id_block()))
 
 
 def stage_micro_batch(table: SegmentTable, batch: DataFrame, batch_id: int,
                       merge_after: int = 32) -> None:
     """Add a micro-batch's new rows; a replayed micro-batch changes nothing.
 
+    Rows are compared with the blocks of ids that the micro-batch touches, not with the whole
+    table; an id far from the others adds one block.
     The folders of ``merge_after`` micro-batches are merged into one.
     """
     if table.is_committed(batch_id):
@@ -101,7 +110,8 @@ def stage_micro_batch(table: SegmentTable, batch: DataFrame, batch_id: int,
     cols = S.TRANSACTIONS.names
     rows = stage_by_key(batch.select(*cols), "transaction_id", "stg_transactions") \
         .withColumn("_row_hash", row_hash(cols))
-    old = table.read(batch_id).select("transaction_id", F.col("_row_hash").alias("_old"))
+    blocks = {r[0] for r in batch.select(_id_block()).distinct().collect()}  # a number per block
+    old = table.read(batch_id, blocks).select("transaction_id", F.col("_row_hash").alias("_old"))
     j = rows.join(old, "transaction_id", "left")
     assert_empty(j.filter(F.col("_old").isNotNull() & (F.col("_old") != F.col("_row_hash")))
                  .select("transaction_id"),
@@ -120,7 +130,7 @@ def stage_transactions_stream(spark: SparkSession, stream: DataFrame, root: str,
     table = staging_table(spark, root)
     run_until_caught_up(stream, lambda batch, batch_id: stage_micro_batch(
         table, batch, batch_id, merge_after), root)
-    return table.read().drop("_row_hash")
+    return table.read().select(*S.TRANSACTIONS.names)
 
 
 # Additive totals ------------------------------------------------------------

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -49,7 +51,7 @@ def test_stage_stream_stops_on_a_changed_row(spark, sf0001, scratch):
     staged = ST.stage_transactions_stream(spark, stream_of(spark, src), f"{scratch}/job")
     assert staged.count() == tx.dropDuplicates().count()
     # Made-up correction for the test: a staged key arrives with a new amount.
-    changed = tx.limit(1).withColumn("amount", F.col("amount") + 1)
+    changed = tx.limit(1).withColumn("amount", (F.col("amount") + 1).cast("decimal(18,3)"))
     changed.coalesce(1).write.parquet(f"{src}/part-900")
     with pytest.raises(Exception, match="different row"):
         ST.stage_transactions_stream(spark, stream_of(spark, src), f"{scratch}/job")
@@ -89,3 +91,20 @@ def test_compaction_keeps_reads_and_replays_exact(spark, scratch):
     assert table.compact(6, min_segments=2)
     assert sorted(r.id for r in table.read(6).collect()) == sorted(
         i for b in range(6) for i in range(b * 10, b * 10 + 3))
+
+
+def test_a_micro_batch_reads_only_the_blocks_of_ids_it_touches(spark, sf0001, scratch, monkeypatch):
+    monkeypatch.setattr(ST, "IDS_PER_BLOCK", 500)
+    tx = read_feed(spark, sf0001, S.TRANSACTIONS).dropDuplicates().cache()
+    table = ST.staging_table(spark, scratch)
+    ST.stage_micro_batch(table, tx.filter("transaction_id < 1500"), 0)
+    # Deliberately damaged for the test: reading this block would fail.
+    for file in Path(scratch).glob("stg_transactions/seg-*/id_block=0/*.parquet"):
+        file.write_bytes(b"damaged")
+        (file.parent / f".{file.name}.crc").unlink()
+    ST.stage_micro_batch(table, tx.filter("transaction_id BETWEEN 1200 AND 1999"), 1)
+    kept = table.read(parts=[1, 2, 3]).select("transaction_id")
+    want = tx.filter("transaction_id BETWEEN 500 AND 1999").select("transaction_id")
+    assert as_bag(kept.collect()) == as_bag(want.collect())
+    with pytest.raises(Exception):
+        ST.stage_micro_batch(table, tx.filter("transaction_id < 10"), 2)
