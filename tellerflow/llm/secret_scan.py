@@ -4,10 +4,11 @@ All of it is column expressions, so texts stay in the JVM.  A pattern's
 matches and the gaps between them give the offsets: the gaps come from a
 split by the same pattern, and running lengths add up to positions.
 
-The entropy check slides a window over each long candidate string.  Entering
-and leaving characters change the sum of c * log2(c) over the window's
-character counts c by one term each, so a step costs the same at any width.
-A candidate is a secret when some window reaches the threshold of the
+The entropy check slides a window over each long candidate string.  It keeps a count per
+character.  Entering and leaving characters change two counts, and the sum of
+c * log2(c) over the counts c by one term each, so a step costs the same at any width.
+Strings are walked in overlapping pieces of bounded length, up to the first piece with
+a window that reaches the threshold.  A candidate is a secret when some window reaches the threshold of the
 candidate's character class and no allow-list pattern explains it.
 """
 
@@ -23,15 +24,21 @@ HEX = r"(?<![0-9a-f])[0-9a-f]{24,}"
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 
 WINDOW = 20
-# Bits of entropy a window must reach, by the character class of its string.
-# A window of 20 random hexadecimal digits holds about 3.3 bits, of 20 random
-# letters and digits about 4.1; joined words stay near 3.5.
-HEX_BITS, MIXED_BITS = 3.0, 3.8
-# Long strings that are no secrets: words and names without digits, plain numbers
-# and dates, UUIDs, file paths, and placeholders.
-ALLOWED = (r"^[A-Za-z/_=+-]*$|^[0-9/_=+-]*$"
-           r"|^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
-           r"|^/?([a-z0-9_-]{1,15}/){2,}[a-z0-9_-]*$|(?i)example|placeholder|xxxx|0000|1234567")
+PIECE = 10_000
+# Bits of entropy a window must reach, by the characters of its string: hexadecimal digits,
+# letters of one case, letters of both cases, and all else.  A window of 20 random characters
+# holds about 3.3, 3.8, 4.0 and 4.1 bits, joined words about 3.5.
+HEX_BITS, LETTER_BITS, BOTH_CASES_BITS, MIXED_BITS = 3.0, 4.0, 3.9, 3.8
+# Long strings that are no secrets: plain numbers and dates, UUIDs, and strings of
+# up to 64 characters with a placeholder.
+ALLOWED = (r"^[0-9/_=+-]*$|^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
+           r"|^(?=.{1,64}$).*(?i:example|placeholder|xxxx|0000|1234567)")
+
+
+def is_path(found: Column) -> Column:
+    """Whether a string is a file path: lower-case names of up to 15 characters between slashes."""
+    return (found.rlike("^[a-z0-9_/-]*$") & found.rlike("/[a-z0-9_-]+/")
+            & ~found.rlike("[a-z0-9_-]{16}|//"))
 
 
 def matches(text: Column, pattern: str, kind: str) -> Column:
@@ -64,35 +71,49 @@ def known_secrets(text: Column) -> Column:
 
 
 def window_entropy(found: Column, width: int = WINDOW) -> Column:
-    """The highest Shannon entropy, in bits, of any ``width`` characters in a row."""
-    def term(n):
-        return F.when(n > 0, n * F.log2(n)).otherwise(0.0)
-
-    def count(window, char):
-        return F.length(window) - F.length(F.replace(window, char, F.lit("")))
-
-    def step(state, at):
-        window = F.substring(found, at, F.lit(width))
-        old, new = F.substring(found, at, F.lit(1)), F.substring(found, at + width, F.lit(1))
-        n_old = count(window, old)
-        n_new = count(window, new) - F.when(old == new, 1).otherwise(0)
-        total = (state["total"] - term(n_old) + term(n_old - 1) - term(n_new) + term(n_new + 1))
-        return F.struct(total.alias("total"), F.least(state["least"], total).alias("least"))
+    """The highest Shannon entropy, in bits, of any ``width`` characters in a row.
 
-    first = F.substring(found, 1, width)
-    start = F.aggregate(F.array_distinct(F.split(first, "")), F.lit(0.0),
-                        lambda s, c: s + term(count(first, c)))
-    steps = F.when(F.length(found) > width, F.sequence(F.lit(1), F.length(found) - width)) \
-        .otherwise(F.array().cast("array<int>"))
-    walked = F.aggregate(steps, F.struct(start.alias("total"), start.alias("least")), step)
-    return F.log2(F.lit(float(width))) - walked["least"] / width
+    For strings of candidate characters.  Shorter ones have no window and a value below 0.
+    """
+    def term(n):
+        return F.when(n > 1, n * F.log2(n)).otherwise(0.0)
+
+    def change(char, by):  # counts start at "+", the first candidate character
+        return F.struct((F.ascii(char) - 42).alias("at"), F.lit(by).alias("by"))
+
+    def step(state, change):
+        at, by = change["at"], change["by"]
+        n = F.get(state["counts"], at - 1)
+        size, total = state["size"] + by, state["total"] + term(n + by) - term(n)
+        full = (size == width) & (by > 0)
+        return F.struct(
+            F.concat(F.slice(state["counts"], F.lit(1), at - 1), F.array(n + by),
+                     F.slice(state["counts"], at + 1, F.lit(80))).alias("counts"),
+            size.alias("size"), total.alias("total"),
+            F.when(full, F.least(state["least"], total)).otherwise(state["least"]).alias("least"))
+
+    chars = F.split(found, "")
+    left = F.concat(F.array_repeat(F.lit(""), width), chars)  # what leaves when a character enters
+    changes = F.flatten(F.zip_with(chars, F.slice(left, F.lit(1), F.length(found)), lambda new, old: F.when(
+        old == "", F.array(change(new, 1))).otherwise(F.array(change(old, -1), change(new, 1)))))
+    start = F.struct(F.array_repeat(F.lit(0), 80).alias("counts"), F.lit(0).alias("size"),
+                     F.lit(0.0).alias("total"), F.lit(1e9).alias("least"))
+    return F.log2(F.lit(float(width))) - F.aggregate(changes, start, step)["least"] / width
 
 
 def high_entropy(text: Column) -> Column:
     """Spans of candidate strings whose entropy marks them as generated."""
-    needed = lambda s: F.when(s.rlike("^([0-9a-f]+|[0-9A-F]+)$"), HEX_BITS).otherwise(MIXED_BITS)
+    pieces = f"(?=(.{{1,{PIECE + WINDOW - 1}}})).{{1,{PIECE}}}"
+
+    def generated(found):
+        needed = (F.when(found.rlike("^([0-9a-f]+|[0-9A-F]+)$"), HEX_BITS)
+                  .when(found.rlike("^([a-z/_=+-]+|[A-Z/_=+-]+)$"), LETTER_BITS)
+                  .when(found.rlike("^[A-Za-z/_=+-]+$"), BOTH_CASES_BITS).otherwise(MIXED_BITS))
+        return F.exists(F.regexp_extract_all(found, F.lit(pieces), 1),
+                        lambda piece: window_entropy(piece) >= needed)
+
     return F.filter(matches(text, CANDIDATE, "entropy"), lambda m: ~m["found"].rlike(ALLOWED)
-                    & (window_entropy(m["found"]) >= needed(m["found"])))
+                    & ~is_path(m["found"]) & generated(m["found"]))
 
 
 def _digest(spans: Column) -> Column:
