@@ -14,6 +14,8 @@ Random choices are hashes of document ids, so reruns agree.
 
 from __future__ import annotations
 
+from itertools import chain, count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -140,13 +142,17 @@ def mix(docs: DataFrame, weights: tuple = (5, 2, 1), most: float = 3.0) -> DataF
     """The mixed corpus: every document as many times as taken, numbered in ``copy``.
 
     Rows that share an id or have none are settled one by one.  Rows equal in all
-    columns are numbered together.  Documents taken zero times are absent.
+    columns are numbered together.  Documents taken zero times are absent.  All columns stay;
+    if one is named ``copy`` already, the number is in the first free of ``copy_2``, ``copy_3``, ...
     """
     columns = [F.col(f"`{n}`") for n in docs.columns]
-    keyed = docs.withColumn("_key", F.xxhash64(*columns, *[c.isNull() for c in columns]))
+    keyed = docs.select(F.struct(*columns).alias("_row"), "source", "text", F.xxhash64(
+        *columns, *[c.isNull() for c in columns]).alias("_key"))
     taken = (copies_to_take(keyed, weights, most, doc_id="_key").groupBy("doc_id")
              .agg(F.sum("copies").cast("int").alias("_copies")).filter(F.col("_copies") > 0)
              .withColumnRenamed("doc_id", "_key"))
-    joined = keyed.dropDuplicates(["_key"]).join(taken, "_key")
-    return joined.select(*columns, F.explode(
-        F.sequence(F.lit(1), F.col("_copies"))).alias("copy"))
+    joined = keyed.select("_key", "_row").dropDuplicates(["_key"]).join(taken, "_key")
+    free = (n for n in chain(["copy"], (f"copy_{i}" for i in count(2)))
+            if n not in {c.lower() for c in docs.columns})
+    return joined.select(*[F.col(f"_row.`{n}`").alias(n) for n in docs.columns], F.explode(
+        F.sequence(F.lit(1), F.col("_copies"))).alias(next(free)))

@@ -148,11 +148,13 @@ def keep_one_per_group(docs: DataFrame, words: int = 3, radius: int = 3) -> Data
     Rows are told apart by id and text together, so different texts stay when
     they share an id or have none.  Rows equal in both are copies, and one stays.
     """
-    keyed = docs.withColumn("_key", F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text"))
+    keyed = docs.select(F.struct(*[F.col(f"`{n}`") for n in docs.columns]).alias("_row"), "doc_id",
+                        "text", F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text").alias("_key"))
     groups = near_duplicates(keyed, "_key", words=words, radius=radius).select(
         F.col("doc_id").alias("_key"), "component_id").distinct()
     ids = keyed.groupBy("_key").agg(F.min("doc_id").alias("id"))
     kept = (groups.join(ids, "_key").groupBy("component_id")
             .agg(F.min(F.struct(F.col("id").isNull(), "id", "_key")).alias("first"))
             .select(F.col("first._key").alias("_key")))
-    return keyed.dropDuplicates(["_key"]).join(kept, "_key", "left_semi").drop("_key")
+    found = keyed.select("_key", "_row").dropDuplicates(["_key"]).join(kept, "_key", "left_semi")
+    return found.select(*[F.col(f"_row.`{n}`").alias(n) for n in docs.columns])
