@@ -16,7 +16,6 @@ from tellerflow.functions import columns as C
 from tellerflow.functions.columns import is_status
 from tellerflow.operators.keys import bounded_broadcast, skew_aware_join
 from tellerflow.plans.reports import branch_totals, successful
-from tellerflow.plans.warehouse import WAREHOUSE_SQL_WITH
 
 VALUE = "decimal(25,2)"
 
@@ -318,12 +317,12 @@ def unusual_amount_alerts(fact: DataFrame, min_rows: int = 10, sigmas: float = 3
             .select("transaction_id", "account_id", "amount", "account_mean", "account_stddev"))
 
 
-# The expected rows as DuckDB SQL over the raw feeds.
+# The expected rows as DuckDB SQL over the warehouse tables.
 _OK = "f.status = 'SUCCESS'"
 _DAY = "CAST(strptime(CAST(f.date_id AS VARCHAR), '%Y%m%d') AS DATE)"
 
-PERIOD_GROWTH_SQL = WAREHOUSE_SQL_WITH + f""",
-ok AS (SELECT {_DAY} AS day, f.amount FROM fact_transaction f WHERE {_OK}),
+PERIOD_GROWTH_SQL = f"""
+WITH ok AS (SELECT {_DAY} AS day, f.amount FROM fact_transaction f WHERE {_OK}),
 totals AS (
   SELECT 'week' AS period, CAST(date_trunc('week', day) AS DATE) AS period_start,
          count(*) AS tx_count, CAST(sum(amount) AS DECIMAL(25,2)) AS tx_value
@@ -342,8 +341,8 @@ FROM totals t LEFT JOIN totals p
                            ELSE CAST(t.period_start - INTERVAL 1 MONTH AS DATE) END
 """
 
-BRANCH_RANK_IN_REGION_SQL = WAREHOUSE_SQL_WITH + f""",
-t AS (SELECT b.region, b.branch_name, count(*) AS tx_count,
+BRANCH_RANK_IN_REGION_SQL = f"""
+WITH t AS (SELECT b.region, b.branch_name, count(*) AS tx_count,
              CAST(sum(f.amount) AS DECIMAL(25,2)) AS tx_value
       FROM fact_transaction f JOIN dim_branches b ON f.branch_id = b.branch_id
       WHERE {_OK} GROUP BY b.region, b.branch_name)
@@ -353,7 +352,7 @@ SELECT region, branch_name, tx_count, tx_value,
 FROM t
 """
 
-DIGITAL_SHARE_WEEKLY_SQL = WAREHOUSE_SQL_WITH + f"""
+DIGITAL_SHARE_WEEKLY_SQL = f"""
 SELECT CAST(isoyear({_DAY}) AS INTEGER) AS iso_year, CAST(weekofyear({_DAY}) AS INTEGER) AS iso_week,
        count(*) AS tx_count, count(*) FILTER (WHERE ch.is_digital) AS digital_count,
        CAST(count(*) FILTER (WHERE ch.is_digital) AS DOUBLE) / count(*) AS digital_share
@@ -361,8 +360,8 @@ FROM fact_transaction f JOIN dim_channels ch ON f.channel_id = ch.channel_id
 WHERE {_OK} GROUP BY 1, 2
 """
 
-CUSTOMER_360_SQL = WAREHOUSE_SQL_WITH + """,
-a AS (SELECT customer_id, count(*) AS account_count,
+CUSTOMER_360_SQL = """
+WITH a AS (SELECT customer_id, count(*) AS account_count,
              count(*) FILTER (WHERE upper(status) = 'ACTIVE') AS active_accounts
       FROM dim_accounts GROUP BY customer_id),
 t AS (SELECT customer_id, count(*) FILTER (WHERE status = 'SUCCESS') AS tx_count,
@@ -378,7 +377,7 @@ SELECT c.customer_id, c.full_name, c.segment, coalesce(a.account_count, 0) AS ac
 FROM dim_customers c LEFT JOIN a USING (customer_id) LEFT JOIN t USING (customer_id)
 """
 
-ACCOUNT_ACTIVITY_SUMMARY_SQL = WAREHOUSE_SQL_WITH + """
+ACCOUNT_ACTIVITY_SUMMARY_SQL = """
 SELECT account_id, count(*) AS tx_count,
        count(*) FILTER (WHERE status = 'SUCCESS') AS success_count,
        CAST(sum(amount) FILTER (WHERE status = 'SUCCESS') AS DECIMAL(25,2)) AS success_value,
@@ -387,8 +386,8 @@ SELECT account_id, count(*) AS tx_count,
 FROM fact_transaction WHERE account_id IS NOT NULL GROUP BY account_id
 """
 
-INACTIVE_ACCOUNT_ACTIVITY_SQL = WAREHOUSE_SQL_WITH + f""",
-j AS (SELECT f.transaction_id, f.account_id, a.status AS account_status,
+INACTIVE_ACCOUNT_ACTIVITY_SQL = f"""
+WITH j AS (SELECT f.transaction_id, f.account_id, a.status AS account_status,
              {_DAY} AS transaction_day, a.open_date, a.close_date
       FROM fact_transaction f JOIN dim_accounts a ON f.account_id = a.account_id
       WHERE {_OK}),
@@ -400,7 +399,7 @@ SELECT transaction_id, account_id, account_status, transaction_day, reason
 FROM r WHERE reason IS NOT NULL
 """
 
-FRAUD_RATE_BY_CHANNEL_SQL = WAREHOUSE_SQL_WITH + """
+FRAUD_RATE_BY_CHANNEL_SQL = """
 SELECT ch.channel_id, ch.channel_name, count(*) AS tx_count,
        count(*) FILTER (WHERE f.is_fraud) AS fraud_count,
        CAST(count(*) FILTER (WHERE f.is_fraud) AS DOUBLE) / count(*) AS fraud_rate
@@ -408,26 +407,26 @@ FROM fact_transaction f JOIN dim_channels ch ON f.channel_id = ch.channel_id
 GROUP BY ch.channel_id, ch.channel_name
 """
 
-FRAUD_BY_TYPE_SEGMENT_SQL = WAREHOUSE_SQL_WITH + """
+FRAUD_BY_TYPE_SEGMENT_SQL = """
 SELECT f.fraud_type, c.segment, count(*) AS fraud_count,
        CAST(sum(f.amount) AS DECIMAL(25,2)) AS fraud_value
 FROM fact_transaction f JOIN dim_customers c ON f.customer_id = c.customer_id
 WHERE f.is_fraud GROUP BY f.fraud_type, c.segment
 """
 
-HOURLY_PROFILE_SQL = WAREHOUSE_SQL_WITH + f"""
+HOURLY_PROFILE_SQL = f"""
 SELECT CAST(isodow(f.transaction_at) AS INTEGER) AS weekday, f.transaction_hour AS hour,
        count(*) AS tx_count, CAST(sum(f.amount) AS DECIMAL(25,2)) AS tx_value
 FROM fact_transaction f WHERE {_OK} GROUP BY 1, 2
 """
 
-AMOUNT_SEGMENT_MIX_SQL = WAREHOUSE_SQL_WITH + f"""
+AMOUNT_SEGMENT_MIX_SQL = f"""
 SELECT CAST(year({_DAY}) AS INTEGER) AS year, CAST(month({_DAY}) AS INTEGER) AS month,
        f.amount_segment, count(*) AS tx_count, CAST(sum(f.amount) AS DECIMAL(25,2)) AS tx_value
 FROM fact_transaction f WHERE {_OK} GROUP BY 1, 2, 3
 """
 
-FAILURE_RATE_BY_CHANNEL_SQL = WAREHOUSE_SQL_WITH + """
+FAILURE_RATE_BY_CHANNEL_SQL = """
 SELECT ch.channel_name, f.transaction_hour, count(*) AS tx_count,
        count(*) FILTER (WHERE f.status = 'FAILED') AS failed_count,
        count(*) FILTER (WHERE f.status = 'PENDING') AS pending_count,
@@ -436,8 +435,8 @@ FROM fact_transaction f JOIN dim_channels ch ON f.channel_id = ch.channel_id
 GROUP BY ch.channel_name, f.transaction_hour
 """
 
-HOLIDAY_VS_BUSINESS_DAY_SQL = WAREHOUSE_SQL_WITH + f""",
-per_day AS (SELECT date_id, count(*) AS n, sum(amount) AS v FROM fact_transaction f
+HOLIDAY_VS_BUSINESS_DAY_SQL = f"""
+WITH per_day AS (SELECT date_id, count(*) AS n, sum(amount) AS v FROM fact_transaction f
             WHERE {_OK} GROUP BY date_id),
 kinds AS (SELECT date_id, CASE WHEN is_holiday THEN 'holiday' WHEN is_weekend THEN 'weekend'
                                ELSE 'business_day' END AS day_kind FROM dim_date)
@@ -447,7 +446,7 @@ SELECT day_kind, count(*) AS day_count, CAST(coalesce(sum(n), 0) AS BIGINT) AS t
 FROM kinds LEFT JOIN per_day USING (date_id) GROUP BY day_kind
 """
 
-PRODUCT_YEARLY_PIVOT_SQL = WAREHOUSE_SQL_WITH + f"""
+PRODUCT_YEARLY_PIVOT_SQL = f"""
 SELECT a.product_name,
        CAST(sum(f.amount) FILTER (WHERE year({_DAY}) = 2023) AS DECIMAL(25,2)) AS value_2023,
        CAST(sum(f.amount) FILTER (WHERE year({_DAY}) = 2024) AS DECIMAL(25,2)) AS value_2024,
@@ -456,8 +455,8 @@ FROM fact_transaction f JOIN dim_accounts a ON f.account_id = a.account_id
 WHERE {_OK} GROUP BY a.product_name
 """
 
-REGISTRATION_COHORTS_SQL = WAREHOUSE_SQL_WITH + f""",
-t AS (SELECT customer_id, count(*) AS n, sum(amount) AS v FROM fact_transaction f
+REGISTRATION_COHORTS_SQL = f"""
+WITH t AS (SELECT customer_id, count(*) AS n, sum(amount) AS v FROM fact_transaction f
       WHERE {_OK} GROUP BY customer_id)
 SELECT CAST(year(c.registration_date) AS INTEGER) AS cohort_year, count(*) AS customers,
        count(*) FILTER (WHERE t.n > 0) AS active_customers,
@@ -465,8 +464,8 @@ SELECT CAST(year(c.registration_date) AS INTEGER) AS cohort_year, count(*) AS cu
 FROM dim_customers c LEFT JOIN t USING (customer_id) GROUP BY 1
 """
 
-DAILY_RUNNING_TOTALS_SQL = WAREHOUSE_SQL_WITH + f""",
-d AS (SELECT {_DAY} AS day, CAST(coalesce(sum(f.amount), 0) AS DECIMAL(25,2)) AS day_value
+DAILY_RUNNING_TOTALS_SQL = f"""
+WITH d AS (SELECT {_DAY} AS day, CAST(coalesce(sum(f.amount), 0) AS DECIMAL(25,2)) AS day_value
       FROM fact_transaction f WHERE {_OK} GROUP BY 1)
 SELECT day, day_value,
        CAST(sum(day_value) OVER (ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
@@ -476,7 +475,7 @@ SELECT day, day_value,
 FROM d
 """
 
-REGION_CHANNEL_ROLLUP_SQL = WAREHOUSE_SQL_WITH + f"""
+REGION_CHANNEL_ROLLUP_SQL = f"""
 SELECT CAST(CASE grouping(b.region, ch.channel_name) WHEN 0 THEN 2 WHEN 1 THEN 1 ELSE 0 END
             AS INTEGER) AS level,
        b.region, ch.channel_name, count(*) AS tx_count,
@@ -487,15 +486,15 @@ WHERE {_OK}
 GROUP BY ROLLUP (b.region, ch.channel_name)
 """
 
-CURRENCY_EXPOSURE_SQL = WAREHOUSE_SQL_WITH + f"""
+CURRENCY_EXPOSURE_SQL = f"""
 SELECT CAST(year({_DAY}) AS INTEGER) AS year, CAST(month({_DAY}) AS INTEGER) AS month,
        a.currency, count(*) AS tx_count, CAST(sum(f.amount) AS DECIMAL(25,2)) AS tx_value
 FROM fact_transaction f JOIN dim_accounts a ON f.account_id = a.account_id
 WHERE {_OK} GROUP BY 1, 2, 3
 """
 
-CUSTOMER_ACCOUNT_MIX_SQL = WAREHOUSE_SQL_WITH + """,
-p AS (SELECT customer_id, bool_or(account_type = 'TABUNGAN') AS s,
+CUSTOMER_ACCOUNT_MIX_SQL = """
+WITH p AS (SELECT customer_id, bool_or(account_type = 'TABUNGAN') AS s,
              bool_or(account_type = 'GIRO') AS c, bool_or(account_type = 'DEPOSITO') AS d,
              count(*) AS n
       FROM dim_accounts GROUP BY customer_id)
@@ -505,8 +504,8 @@ SELECT coalesce(p.s, false) AS has_savings, coalesce(p.c, false) AS has_current,
 FROM dim_customers c LEFT JOIN p USING (customer_id) GROUP BY 1, 2, 3
 """
 
-UNUSUAL_AMOUNT_ALERTS_SQL = WAREHOUSE_SQL_WITH + f""",
-r AS (SELECT transaction_id, account_id, amount FROM fact_transaction f
+UNUSUAL_AMOUNT_ALERTS_SQL = f"""
+WITH r AS (SELECT transaction_id, account_id, amount FROM fact_transaction f
       WHERE {_OK} AND account_id IS NOT NULL AND amount IS NOT NULL),
 s AS (SELECT account_id, avg(CAST(amount AS DOUBLE)) AS account_mean,
              stddev_pop(CAST(amount AS DOUBLE)) AS account_stddev

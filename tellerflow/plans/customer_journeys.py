@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tellerflow.functions import columns as C
 from tellerflow.functions.columns import is_status
 from tellerflow.operators.keys import bounded_broadcast
-from tellerflow.plans.warehouse import WAREHOUSE_SQL_WITH
 
 
 def channel_migration(fact: DataFrame, dim_channels: DataFrame) -> DataFrame:
@@ -64,9 +63,9 @@ def dormant_account_reactivation(fact: DataFrame, dim_accounts: DataFrame,
                     F.col("gap_days").cast("int").alias("gap_days"), "success_count"))
 
 
-# The expected rows as DuckDB SQL over the raw feeds.
-CHANNEL_MIGRATION_SQL = WAREHOUSE_SQL_WITH + """,
-ok AS (SELECT customer_id, transaction_at, transaction_id, channel_id FROM fact_transaction
+# The expected rows as DuckDB SQL over the warehouse tables.
+CHANNEL_MIGRATION_SQL = """
+WITH ok AS (SELECT customer_id, transaction_at, transaction_id, channel_id FROM fact_transaction
        WHERE status = 'SUCCESS' AND customer_id IS NOT NULL AND transaction_at IS NOT NULL
          AND channel_id IS NOT NULL),
 ends AS (SELECT customer_id,
@@ -79,8 +78,8 @@ FROM ends e LEFT JOIN dim_channels f ON e.fc = f.channel_id
 LEFT JOIN dim_channels l ON e.lc = l.channel_id
 """
 
-DORMANT_ACCOUNT_REACTIVATION_SQL = WAREHOUSE_SQL_WITH + """,
-d AS (SELECT f.account_id, CAST(strptime(CAST(f.date_id AS VARCHAR), '%Y%m%d') AS DATE) AS day,
+DORMANT_ACCOUNT_REACTIVATION_SQL = """
+WITH d AS (SELECT f.account_id, CAST(strptime(CAST(f.date_id AS VARCHAR), '%Y%m%d') AS DATE) AS day,
              count(*) FILTER (WHERE f.status = 'SUCCESS') AS success_count
       FROM fact_transaction f
       WHERE f.account_id IN (SELECT account_id FROM dim_accounts WHERE upper(status) = 'DORMANT')

@@ -27,10 +27,8 @@ def run_sql_path(spark: SparkSession, path: str, tables: Mapping[str, DataFrame]
     return run_sql_text(spark, Path(path).read_text(encoding="utf-8"), tables)
 
 
-# The expected rows as DuckDB SQL over the raw feeds for the packaged summary file.
-def _monthly_branch_type_duckdb() -> str:
-    from tellerflow.plans.warehouse import WAREHOUSE_SQL_WITH
-    return WAREHOUSE_SQL_WITH + """
+# The expected rows of the packaged summary as DuckDB SQL over the warehouse tables.
+MONTHLY_BRANCH_TYPE_SUMMARY_SQL = """
 SELECT CAST(f.date_id // 10000 AS INTEGER) AS year,
        CAST(f.date_id // 100 % 100 AS INTEGER) AS month, b.branch_type,
        CAST(sum(f.amount) FILTER (WHERE f.status = 'SUCCESS') AS DECIMAL(25,2)) AS tx_value,
@@ -38,6 +36,3 @@ SELECT CAST(f.date_id // 10000 AS INTEGER) AS year,
 FROM fact_transaction f JOIN dim_branches b ON f.branch_id = b.branch_id
 GROUP BY ALL
 """
-
-
-MONTHLY_BRANCH_TYPE_SUMMARY_SQL = _monthly_branch_type_duckdb()

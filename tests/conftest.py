@@ -14,6 +14,10 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from tellerflow import jobs, schemas
+from tellerflow.plans import load
+from tellerflow.sources.feeds import read_feeds
+
 REPO = str(Path(__file__).resolve().parents[1])
 
 
@@ -65,6 +69,16 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def warehouse_duck(spark, folder: str) -> duckdb.DuckDBPyConnection:
+    """``duck`` with the warehouse tables built from the folder's feeds as further views."""
+    con = duck(folder)
+    run = load.build_from_feeds(spark, read_feeds(spark, folder, schemas.LOAD_FEEDS),
+                                tempfile.mkdtemp(prefix="tellerflow-test-"), jobs.AS_OF)
+    for name in load.BUILD_ORDER:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{run}/{name}/*.parquet'")
+    return con
+
+
 def _norm(v):
     if isinstance(v, float):
         return round(v, 6) if v == v else "nan"

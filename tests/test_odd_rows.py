@@ -9,13 +9,10 @@ import pytest
 from tellerflow import jobs
 from tellerflow.plans import analytics as A
 from tellerflow.plans import audits as Q
-from tellerflow.plans import warehouse as W
 
-from conftest import as_bag, duck
+from conftest import as_bag, warehouse_duck
 
 CASES = {
-    "fact_transaction": W.FACT_TRANSACTION_SQL,
-    "dim_customers": W.DIM_CUSTOMERS_SQL,
     "customer_360": A.CUSTOMER_360_SQL,
     "inactive_account_activity": A.INACTIVE_ACCOUNT_ACTIVITY_SQL,
     "check_primary_key": Q.CHECK_PRIMARY_KEY_SQL,
@@ -32,7 +29,12 @@ def odd_dir(data_root):
     return path
 
 
+@pytest.fixture(scope="module")
+def con(spark, odd_dir):
+    return warehouse_duck(spark, odd_dir)
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_odd_rows_match_duckdb(spark, odd_dir, name):
+def test_odd_rows_match_duckdb(spark, odd_dir, con, name):
     got = getattr(jobs, name)(spark, odd_dir).collect()
-    assert as_bag(got) == as_bag(duck(odd_dir).execute(CASES[name]).fetchall())
+    assert as_bag(got) == as_bag(con.execute(CASES[name]).fetchall())

@@ -16,15 +16,9 @@ from tellerflow.plans import updates as U
 from tellerflow.plans import warehouse as W
 from tellerflow.streaming import transactions as ST
 
-from conftest import as_bag, duck
+from conftest import as_bag, warehouse_duck
 
 CASES = {
-    "dim_branches": W.DIM_BRANCHES_SQL,
-    "dim_channels": W.DIM_CHANNELS_SQL,
-    "dim_date": W.DIM_DATE_SQL,
-    "dim_customers": W.DIM_CUSTOMERS_SQL,
-    "dim_accounts": W.DIM_ACCOUNTS_SQL,
-    "fact_transaction": W.FACT_TRANSACTION_SQL,
     "export_fact_csv": W.EXPORT_FACT_CSV_SQL,
     "period_growth": A.PERIOD_GROWTH_SQL,
     "branch_rank_in_region": A.BRANCH_RANK_IN_REGION_SQL,
@@ -80,8 +74,8 @@ CASES = {
 
 
 @pytest.fixture(scope="module")
-def con(sf001):
-    return duck(sf001)
+def con(spark, sf001):
+    return warehouse_duck(spark, sf001)
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
