@@ -30,7 +30,8 @@ from tellerflow.plans import reports as R
 from tellerflow.plans import statements as SM
 from tellerflow.plans import updates as U
 from tellerflow.plans import warehouse as W
-from tellerflow.plans.sql_files import MONTHLY_BRANCH_TYPE_SQL_PATH, run_sql_path
+from tellerflow.plans.sql_files import (MONTH_CLOSE_SQL_PATH, MONTHLY_BRANCH_TYPE_SQL_PATH,
+                                        run_sql_path)
 from tellerflow.plans.warehouse import star_schema
 from tellerflow.sources import store
 from tellerflow.sources.csv import read_csv_text, write_csv
@@ -346,6 +347,11 @@ def run_sql_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_sql_path(spark, MONTHLY_BRANCH_TYPE_SQL_PATH, LazyTables(tables))
 
 
+def month_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every branch booked in the latest month, from a SQL file of several statements."""
+    return run_sql_path(spark, MONTH_CLOSE_SQL_PATH, warehouse(spark, tables_dir), {"month": None})
+
+
 def monthly_branch_type_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Successful value and fraud count per month and branch type, from its SQL file."""
     return run_sql_path(spark, MONTHLY_BRANCH_TYPE_SQL_PATH, warehouse(spark, tables_dir))

@@ -22,7 +22,7 @@ import datetime as _dt
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tellerflow import schemas as S
@@ -42,6 +42,12 @@ def _counts(spark: SparkSession, run_dir: str, tables: list[str],
     return reduce(DataFrame.unionByName, parts)
 
 
+def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
+    """The rows, and their number ``n`` once the job that reads them has run."""
+    seen = Observation()
+    return rows.observe(seen, F.count(F.lit(1)).alias("n")), seen
+
+
 def stage_feed(spark: SparkSession, feed: DataFrame, spec: S.FeedSpec, run_dir: str,
                previous_run: str | None = None) -> DataFrame:
     """Upsert one feed into its staging table; returns the written table.
@@ -156,14 +162,19 @@ def load_warehouse(spark: SparkSession, feeds: dict[str, DataFrame], root: str,
 
 
 def stage_all_feeds(spark: SparkSession, feeds: dict[str, DataFrame], root: str) -> DataFrame:
-    """The ingest step alone: rows read per feed and rows staged per table."""
+    """The ingest step alone: rows read per feed and rows staged per table.
+
+    The rows read are counted while they are staged, not by reading the feeds again.
+    """
     previous = store.latest_run(spark, root)
     run_dir = store.new_run(root)
-    stage_feeds(spark, feeds, run_dir, previous)
+    read = {}
+    for spec in S.LOAD_FEEDS:
+        feed, read[spec.staging] = counted(feeds[spec.feed])
+        stage_feed(spark, feed, spec, run_dir, previous)
     store.commit(spark, run_dir)
-    parts = [feeds[s.feed].agg(F.count(F.lit(1)).alias("feed_rows"))
-             .select(F.lit(s.staging).alias("table_name"), "feed_rows") for s in S.LOAD_FEEDS]
-    feed_rows = reduce(DataFrame.unionByName, parts)
+    feed_rows = spark.createDataFrame([(name, rows.get["n"]) for name, rows in read.items()],
+                                      "table_name string, feed_rows long")
     staged_rows = _counts(spark, run_dir, [s.staging for s in S.LOAD_FEEDS]) \
         .withColumnRenamed("row_count", "staged_rows")
     return feed_rows.join(staged_rows, "table_name")
@@ -298,7 +309,7 @@ def ingest_csv(spark: SparkSession, path: str, spec: S.FeedSpec, run_dir: str,
     Returns the number of data lines read (repeats included), as a loader
     reports it, not the number of rows changed.
     """
-    text = read_csv_text(spark, path, spec.names, multiline=multiline)
+    text, lines = counted(read_csv_text(spark, path, spec.names, multiline=multiline))
     typed = cast_by_map(text, spec.cast_map(), spec.feed)
     stage_feed(spark, typed, spec, run_dir, previous_run)
-    return text.count()
+    return lines.get["n"]

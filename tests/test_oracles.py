@@ -59,6 +59,7 @@ CASES = {
     "load_warehouse": L.LOAD_WAREHOUSE_SQL,
     "apply_transaction_updates": U.APPLY_TRANSACTION_UPDATES_SQL,
     "monthly_branch_type_summary": SF.MONTHLY_BRANCH_TYPE_SUMMARY_SQL,
+    "month_close": SF.MONTH_CLOSE_SQL,
     "run_sql_file": SF.MONTHLY_BRANCH_TYPE_SUMMARY_SQL,
     "customer_contact_groups": CU.CUSTOMER_CONTACT_GROUPS_SQL,
     "gen_calendar": CAL.GEN_CALENDAR_SQL,
