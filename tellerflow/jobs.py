@@ -24,7 +24,9 @@ from tellerflow.plans import estimates as E
 from tellerflow.plans import fraud_model as FM
 from tellerflow.plans import lapse_risk as LR
 from tellerflow.plans import load as L
+from tellerflow.plans import month_end as ME
 from tellerflow.plans import nightly as N
+from tellerflow.plans import reconciliation as RN
 from tellerflow.plans import report_changes as RC
 from tellerflow.plans import reports as R
 from tellerflow.plans import statements as SM
@@ -352,6 +354,24 @@ def month_close(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_sql_path(spark, MONTH_CLOSE_SQL_PATH, warehouse(spark, tables_dir), {"month": None})
 
 
+def close_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Money in, out and net per branch for every month, each closed by one SQL script."""
+    w = warehouse(spark, tables_dir)
+    return ME.close_months(spark, w["fact_transaction"], w["dim_branches"],
+                           _fresh_root(spark, "close_months"))
+
+
+def average_daily_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ME.average_daily_balance(warehouse(spark, tables_dir)["fact_transaction"],
+                                    AS_OF - _dt.timedelta(days=1))
+
+
+def reconcile_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every delivered transaction went: into a standard report, or why not."""
+    return RN.reconcile_reports(spark, read_feed(spark, tables_dir, S.TRANSACTIONS),
+                                warehouse(spark, tables_dir), _fresh_root(spark, "reconcile_reports"))
+
+
 def monthly_branch_type_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Successful value and fraud count per month and branch type, from its SQL file."""
     return run_sql_path(spark, MONTHLY_BRANCH_TYPE_SQL_PATH, warehouse(spark, tables_dir))
@@ -383,6 +403,12 @@ def customer_contact_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CU.customer_contact_groups(W.staged(feeds, S.CUSTOMERS))
 
 
+def fraud_contact_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    w = warehouse(spark, tables_dir)
+    return CU.fraud_contact_distance(spark, w["dim_customers"], w["fact_transaction"],
+                                     _fresh_root(spark, "fraud_contact_distance"))
+
+
 def gen_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     holidays = CAL.holidays_from_calendar(read_feed(spark, tables_dir, S.CALENDAR))
     return CAL.gen_calendar(spark, _dt.date(2023, 1, 1), _dt.date(2025, 12, 31), holidays)

@@ -7,10 +7,11 @@ connected components of the record--contact graph.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerflow.operators.graph import connected_components
+from tellerflow.sources import store
 
 
 def contact_edges(customers: DataFrame) -> DataFrame:
@@ -32,6 +33,35 @@ def customer_contact_groups(staged_customers: DataFrame) -> DataFrame:
             .select("customer_id", "group_id", "group_size"))
 
 
+def fraud_contact_distance(spark: SparkSession, customers: DataFrame, fact: DataFrame,
+                           root: str) -> DataFrame:
+    """How many shared contacts away each customer is from one with confirmed fraud.
+
+    Returns (customer_id, hops, nearest_source): the fewest links, and the smallest of the
+    fraud customers at that distance.  Those with fraud of their own, and those who reach
+    none, are absent.  The search spreads by one link a round and stores each round,
+    so it takes as many rounds as the farthest customer has links.  A contact passes on one
+    row, its smallest source, however many customers share it.
+    """
+    run = store.new_run(root, "contacts")
+    store.write_table(contact_edges(customers).distinct(), run, "links")
+    links = store.read_table(spark, run, "links")
+    level = (fact.filter(F.col("is_fraud") & F.col("customer_id").isNotNull()).select("customer_id").distinct()
+             .select("customer_id", F.lit(0).alias("hops"), F.col("customer_id").alias("nearest_source")))
+    paths = [store.write_table(level, run, "hops-0")]
+    while True:
+        last = spark.read.schema(level.schema).parquet(paths[-1])
+        reached = spark.read.schema(level.schema).parquet(*paths)
+        if last.isEmpty():
+            return reached.filter("hops > 0")
+        smallest = F.min("nearest_source").alias("nearest_source")
+        found = (last.join(links, "customer_id").groupBy("contact").agg(smallest)
+                 .join(links, "contact").groupBy("customer_id").agg(smallest)
+                 .join(reached.select("customer_id"), "customer_id", "left_anti")
+                 .select("customer_id", F.lit(len(paths)).alias("hops"), "nearest_source"))
+        paths.append(store.write_table(found, run, f"hops-{len(paths)}"))
+
+
 # The expected rows as DuckDB SQL: components as a recursive closure of shared contacts.
 CUSTOMER_CONTACT_GROUPS_SQL = """
 WITH RECURSIVE c AS (SELECT DISTINCT customer_id, email, phone FROM customers),
