@@ -2,7 +2,8 @@
 
 ``prefix_max_before`` computes, for every row, the maximum of a value over
 all rows earlier in a global order (a running high-water mark) without a
-single-partition window: rows are cut into key-range blocks, each block's
+single-partition window: rows are cut into blocks at quantiles of the order, so
+that far-off keys leave the blocks even.  Each block's
 maximum is carried forward over the short list of blocks, and the running
 maximum inside a block is a window over that block only.
 
@@ -15,9 +16,27 @@ hot entity is therefore split into as many tasks as it has busy buckets.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+MAX_BLOCKS = 10_000
+
+
+def even_blocks(df: DataFrame, order_col: str, rows_per_block: int) -> DataFrame:
+    """Add ``_block``: numbers that rise with ``order_col``, each for about as many rows.
+
+    Beyond ``MAX_BLOCKS`` blocks they hold more rows each instead.
+    """
+    blocks = min(MAX_BLOCKS, -(-df.count() // rows_per_block))
+    at = df.withColumn("_at", F.col(order_col).cast("double"))
+    inner = at.approxQuantile("_at", [i / blocks for i in range(1, blocks)], 0.1 / blocks) \
+        if blocks > 1 else []
+    cuts = [float("-inf"), *sorted(set(inner)), float("inf")]
+    if len(cuts) == 2:
+        return df.withColumn("_block", F.lit(0.0))
+    return Bucketizer(splits=cuts, inputCol="_at", outputCol="_block").transform(at).drop("_at")
+
 
 def prefix_max_before(df: DataFrame, order_col: str, value_col: str, out_col: str,
                       rows_per_block: int = 1_000_000) -> DataFrame:
@@ -25,21 +44,11 @@ def prefix_max_before(df: DataFrame, order_col: str, value_col: str, out_col: st
 
     ``order_col`` must be unique and non-NULL.  The first row gets NULL.
     """
-    stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
-                   F.count(F.lit(1)).alias("n")).first()
-    if stats is None or stats["n"] == 0:
-        return df.withColumn(out_col, F.lit(None).cast(df.schema[value_col].dataType))
-    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
-    blocks = max(1, -(-n // rows_per_block))
-    width = max(1, -(-(hi - lo + 1) // blocks))
-    block = F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long")
-    with_block = df.withColumn("_block", block)
-    # Carry-in: the maximum of every earlier block (a list of ``blocks`` rows).
+    with_block = even_blocks(df, order_col, rows_per_block)
+    # Carry-in: the maximum of every earlier block (a list of at most ``MAX_BLOCKS`` rows).
     block_max = with_block.groupBy("_block").agg(F.max(value_col).alias("_bmax"))
     earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carry = block_max.select("_block", F.max("_bmax").over(earlier).alias("_carry"))
-    if blocks <= 100_000:
-        carry = F.broadcast(carry)
+    carry = F.broadcast(block_max.select("_block", F.max("_bmax").over(earlier).alias("_carry")))
     inside = Window.partitionBy("_block").orderBy(order_col) \
         .rowsBetween(Window.unboundedPreceding, -1)
     running = F.max(value_col).over(inside)

@@ -6,7 +6,8 @@ import datetime as dt
 import random
 
 from tellerflow.functions import columns as C
-from tellerflow.operators.sequences import max_rows_in_window, prefix_max_before, rows_near
+from tellerflow.operators.sequences import (even_blocks, max_rows_in_window, prefix_max_before,
+                                            rows_near)
 from tellerflow.plans.audits import late_arrivals, velocity_alerts
 
 
@@ -22,6 +23,13 @@ def test_prefix_max_matches_brute_force_across_blocks(spark):
         best = v if best is None else max(best, v)
 
 
+def test_blocks_stay_even_beside_a_far_off_key(spark):
+    df = spark.createDataFrame([(i,) for i in [*range(1000), 10**15]], "id long")
+    sizes = [r["count"] for r in even_blocks(df, "id", 100).groupBy("_block").count().collect()]
+    assert len(sizes) >= 10 and max(sizes) <= 150
+    assert prefix_max_before(df.limit(0), "id", "id", "hwm").count() == 0
+
+
 def _brute_windows(events, width):
     out = {}
     for acct in {a for a, _ in events}:

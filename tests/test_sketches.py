@@ -43,6 +43,17 @@ def test_components_follow_chains(spark):
     assert got == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5}
 
 
+def test_components_join_hubs_and_many_small_groups(spark):
+    # One key holds a third of the records; the others come in chains of three.
+    edges = [(i, "hub") for i in range(3000)]
+    for i in range(3000, 9000, 3):
+        edges += [(i, f"a{i}"), (i + 2, f"a{i}"), (i + 2, f"b{i}"), (i + 1, f"b{i}")]
+    edges.append((2999, "a8997"))
+    df = spark.createDataFrame(edges, "r long, k string")
+    got = {r.r: r.group_id for r in connected_components(df, "r", "k").collect()}
+    assert got == {i: 0 if i < 3000 or i >= 8997 else i - i % 3 for i in range(9000)}
+
+
 def test_contact_groups_normalise_email_and_skip_blanks(spark):
     # Made-up customers for the test.
     rows = [(1, " Ana@Mail.com ", "0811"), (2, "ana@mail.com", "0822"), (3, None, "0822"),
