@@ -129,17 +129,20 @@ def first_by_hash(rows: DataFrame, n: int) -> DataFrame:
     return rows.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
 
 
-def train(docs: DataFrame, labels: DataFrame, may_learn: Column, sample: int = 15_000) -> Model:
-    """Learn from at most ``sample`` trusted good and ``sample`` other documents.
+def train(docs: DataFrame, labels: DataFrame, may_learn: Column, sample: int = 15_000,
+          unlabelled: int = 15_000) -> Model:
+    """Learn from at most ``sample`` trusted good and ``unlabelled`` other documents.
 
     ``labels`` holds (doc_id, quality); only rows of quality 1 are read, and only
-    where ``may_learn`` holds.  Without any such row every text scores 0.5.
+    where ``may_learn`` holds.  An id with several texts gives one of them.
+    Without any row to learn from every text scores 0.5.
     """
     good = first_by_hash(labels.filter((F.col("quality") == 1) & may_learn), sample)
-    other = first_by_hash(docs.filter(F.col("doc_id").isNotNull() & may_learn), sample)
+    other = first_by_hash(docs.filter(F.col("doc_id").isNotNull() & may_learn), unlabelled)
     chosen = good.withColumn("good", F.lit(True)).unionByName(other.withColumn("good", F.lit(False)))
     texts = docs.select("doc_id", utf8("text").alias("text")).join(
-        F.broadcast(chosen), "doc_id").select("good", "text")  # at most 2 * sample ids
+        F.broadcast(chosen), "doc_id")  # at most sample + unlabelled ids
+    texts = texts.groupBy("doc_id", "good").agg(F.min("text").alias("text")).select("good", "text")
     rows = map_rows(texts, lambda part: {
         "good": [r[0] for r in part], "x": [features(r[1]).tobytes() for r in part]},
         "good boolean, x binary", text_at=1).orderBy("x").toPandas()

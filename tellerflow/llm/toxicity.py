@@ -1,12 +1,11 @@
 """Score toxicity with a weighted grammar over clauses.
 
-Small transducers are composed.  The lexical one turns words into symbols:
-insults with learned weights, threats, people addressed, negations and words that report
-speech.  The clause one reads a clause's symbols in order and emits one
-weighted match for it: an insult counts more when it has a target, and negated
-or reported ones are kept apart, since they are often no attack.  Threats need
-a target.  A document's score combines its matches by kind, their peak
-and their density.
+The lexicon turns words into symbols: insults with learned weights, threats,
+people addressed, negations and words that report speech.  The composed
+transducers of ``clause_grammar`` read a clause's symbols and give its one
+match: an insult counts more when it has a target, and negated or reported
+ones are kept apart, since they are often no attack.  A document's score
+combines its matches by kind, their peak and their density.
 
 The insults are learned from labelled documents as words and word stems, so
 inflected forms count too.  Terms are taken one by one, each for the toxic
@@ -17,6 +16,7 @@ occur beside an insult.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from math import log1p
 
@@ -24,11 +24,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tellerflow.llm.clause_grammar import CLAUSE, KINDS
 from tellerflow.llm.quality import first_by_hash, fold
 from tellerflow.llm.texts import map_rows, saved
 
 TOKEN = re.compile(r"[^\W\d_]+|[.!?;\n]")
 STEMS = range(4, 9)
+OTHER, ATTACKS = ("other", 0.0), {"insult", "threat"}
 
 # Closed word classes in English, German, French and Spanish.
 TARGETS = "you your youre du dich dir ihr euch sie tu toi te vous tú ti usted ustedes vosotros".split()
@@ -37,18 +39,24 @@ REPORTS = ("said says wrote claimed quoted called sagte schrieb nannte dit écri
            "déclaré dijo escribió llamó").split()
 THREATS = ("kill murder hurt stab strangle töten umbringen erschießen tuer frapper égorger "
            "matar golpear apuñalar").split()
-KINDS = ("plain", "targeted", "negated", "reported", "threat")
-TARGET_GAIN, REACH = 1.5, 3
+
+
+def tokens_of(text: str) -> list[str]:
+    """Lower-case words and clause ends; "aren't" and its like give a "not" of their own."""
+    text = text.lower()
+    if "n't" in text or "n\u2019t" in text:
+        text = text.replace("n't", " not").replace("n\u2019t", " not")
+    return TOKEN.findall(text)
 
 
 class Grammar:
-    """Word symbols and the clause automaton, for one lexicon of insults."""
+    """Word symbols for one lexicon of insults, and the features that clauses give."""
 
     def __init__(self, insults: dict[str, float]):
         self.insults = insults
-        self.symbols: dict[str, tuple | None] = {}
+        self.symbols: dict[str, tuple[str, float]] = {}
 
-    def _symbol(self, word: str) -> tuple | None:
+    def _symbol(self, word: str) -> tuple[str, float]:
         forms = [word] + [word[:n] + "*" for n in STEMS if n < len(word)]
         weight = max((self.insults.get(f, 0.0) for f in forms), default=0.0)
         if weight:
@@ -57,48 +65,29 @@ class Grammar:
                             ("report", REPORTS), ("end", ".!?;\n")):
             if word in words:
                 return kind, 4.0
-        return None
-
-    def clause(self, symbols: list[tuple | None]) -> tuple[str, float] | None:
-        """The match of one clause: its kind and weight."""
-        target, reported, negated_at, best = False, False, -REACH - 1, None
-        for at, symbol in enumerate(symbols):
-            kind, weight = symbol or ("", 0.0)
-            if kind == "target":
-                target = True
-            elif kind == "report":
-                reported = True
-            elif kind == "negation":
-                negated_at = at
-            elif kind in ("insult", "threat"):
-                state = ("reported" if reported else "negated" if at - negated_at <= REACH
-                         else "threat" if kind == "threat" else "plain")
-                if best is None or weight > best[1]:
-                    best = (state, weight)
-        if best is None or (best[0] == "threat" and not target):
-            return None
-        if best[0] == "plain" and target:
-            return "targeted", best[1] * TARGET_GAIN
-        return best
+        return OTHER
 
     def features(self, text: str) -> list[float]:
         """What the score combines: matches by kind, peak, density, length and a constant."""
-        tokens = TOKEN.findall(text.lower())
+        tokens = tokens_of(text)
         known = self.symbols
         if len(known) > 300_000:
             known.clear()
         for t in set(tokens).difference(known):
             known[t] = self._symbol(t)
         symbols = [known[t] for t in tokens]
-        sums, peak, start = dict.fromkeys(KINDS, 0.0), 0.0, 0
-        if any(s and s[0] in ("insult", "threat") for s in set(symbols)):
-            ends = [i for i, s in enumerate(symbols) if s and s[0] == "end"] + [len(symbols)]
-            for end in ends:
-                match = self.clause(symbols[start:end])
-                start = end + 1
-                if match:
-                    sums[match[0]] += match[1]
-                    peak = max(peak, match[1])
+        sums, peak = dict.fromkeys(KINDS, 0.0), 0.0
+        attacks = [i for i, s in enumerate(symbols) if s[0] in ATTACKS]
+        ends = [i for i, s in enumerate(symbols) if s[0] == "end"] if attacks else []
+        at = 0  # the first attack not yet read
+        while at < len(attacks):
+            k = bisect_left(ends, attacks[at])
+            start, end = ends[k - 1] + 1 if k else 0, ends[k] if k < len(ends) else len(symbols)
+            weight, kind = CLAUSE.best(symbols[start:end])
+            if kind:
+                sums[kind] += weight
+                peak = max(peak, weight)
+            at = bisect_left(attacks, end, at)
         total = sum(sums.values())
         return [*(log1p(sums[k]) for k in KINDS), peak, log1p(100 * total / (len(tokens) + 20)),
                 log1p(len(tokens)) / 10, 1.0]
@@ -120,7 +109,7 @@ def fit_weights(x: np.ndarray, y: np.ndarray, pull: float = 2.0) -> np.ndarray:
 
 
 def _terms(text: str) -> set[str]:
-    words = {w for w in TOKEN.findall(text.lower()) if w not in ".!?;\n"}
+    words = {w for w in tokens_of(text) if w not in ".!?;\n"}
     return words | {w[:n] + "*" for w in words for n in STEMS if n < len(w)}
 
 
@@ -164,12 +153,14 @@ def train(docs: DataFrame, labels: DataFrame, may_learn: Column,
     """Learn insults and weights from at most ``sample`` labelled documents.
 
     ``labels`` holds (doc_id, toxic); rows where ``may_learn`` fails are not
-    read.  Copies of a text count once.  Without labels the prior weights stay.
+    read.  Copies of a text count once, and an id with several texts gives one of
+    them.  Without labels the prior weights stay.
     """
     usable = labels.filter(F.col("toxic").isin(0, 1) & may_learn)
     chosen = first_by_hash(usable, sample).join(usable.select("doc_id", "toxic"), "doc_id")
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(
         F.broadcast(chosen), "doc_id")  # at most ``sample`` ids
+    texts = texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
     known = saved(texts.groupBy(F.xxhash64("text")).agg(
         F.max("toxic").alias("toxic"), F.first("text").alias("text")).select("toxic", "text"),
         "toxicity")
