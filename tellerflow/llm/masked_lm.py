@@ -4,14 +4,18 @@ A small network predicts every word from the two words on either side of it; a
 document's score is the sum of the log-probabilities of its words.  Fluent
 text of a kind that the corpus holds scores high, scrambled text low.
 
-The vocabulary comes from counts over all documents.  Rare words share
-hashed entries, so nothing is unknown.  The output is split in two softmaxes,
-64 classes of words and 64 words in each, which makes a word cost 128 outputs
-instead of 4,096.
-
-Training covers every document.  In each round all tasks start from the same
-weights, learn from some random words of their own documents, and the
-weights are averaged by the number of words behind them.
+The vocabulary comes from counts over all documents.  Rare words share hashed
+entries; within its entry a rare word has the probability that a model of
+letter pairs, counted over all rare words, gives its spelling.  Strings of
+random letters are therefore far less likely than rare words that look like words.
+
+The network finds an entry by twelve yes-or-no decisions down a binary tree, so a
+word costs 12 outputs instead of 4,096.
+
+Training covers every word of every document.  In each round all tasks start
+from the same weights, learn from their own documents, and the weights are
+averaged by the number of words behind them.  Each batch is scored before the network
+learns from it, which tells without further work when likelihood stops rising.
 """
 
 from __future__ import annotations
@@ -25,51 +29,107 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerflow.llm.texts import map_rows, utf8
+from tellerflow.llm.texts import map_rows, saved, utf8
 
-CLASS = 64  # words in a class, and number of classes
-WORDS = CLASS * CLASS
-TAIL = 2 * CLASS  # entries shared by rare words
+DEPTH = 12
+WORDS = 1 << DEPTH
+TAIL = 128  # entries shared by rare words
 AROUND = (-2, -1, 1, 2)
 WIDTH = 16
 EDGE = WORDS  # stands for positions before and after the text
-BLOCK = 16_384
+BLOCK, BATCH = 16_384, 4096
+KEPT = 300_000  # rare words that a task remembers
 
 
 class Vocabulary(dict):
     """Word numbers by falling frequency; rare words are hashed to the last ``TAIL``."""
 
     def __missing__(self, word: bytes) -> int:
-        n = self[word] = WORDS - TAIL + crc32(word) % TAIL
+        n = WORDS - TAIL + crc32(word) % TAIL
+        if len(word) <= 100:
+            self[word] = n
         return n
 
-    def numbers(self, text: bytes) -> np.ndarray:
-        words = text.lower().split()
-        if len(self) > 600_000:  # forget rare words, which come after the frequent ones
+    def numbers(self, words: list[bytes]) -> np.ndarray:
+        if len(self) > KEPT:  # forget rare words, which come after the frequent ones
             for word in list(self)[WORDS - TAIL:]:
                 del self[word]
         return np.fromiter(map(self.__getitem__, words), dtype=np.int32, count=len(words))
 
 
-def build_vocabulary(docs: DataFrame, text: str = "text") -> Vocabulary:
-    """The ``WORDS - TAIL`` most frequent words of all documents."""
+class Spelling(dict):
+    """log P(word | its entry) of rare words, by pairs of letters; 0 for frequent words."""
+
+    def __init__(self, frequent, pairs: np.ndarray):
+        super().__init__(dict.fromkeys(frequent, 0.0))
+        self.size = len(self)
+        table = pairs.reshape(256, 256) + 0.05
+        self.pairs = np.log(table / table.sum(axis=1, keepdims=True)).ravel().tolist()
+
+    def __reduce__(self):
+        return _spelling, (list(self)[:self.size], self.pairs)
+
+    def __missing__(self, word: bytes) -> float:
+        # Hashing gives each entry about the same share of all spellings.
+        chance = float(np.log(TAIL))
+        for a, b in zip(b"\0" + word, word + b"\0", strict=True):
+            chance += self.pairs[a << 8 | b]
+        chance = min(chance, 0.0)
+        if len(word) <= 100:
+            self[word] = chance
+        return chance
+
+    def total(self, words: list[bytes]) -> float:
+        if len(self) > KEPT:
+            for word in list(self)[self.size:]:
+                del self[word]
+        return sum(map(self.__getitem__, words))
+
+
+def _spelling(frequent: list[bytes], pairs: list[float]) -> Spelling:
+    made = Spelling(frequent, np.zeros(65_536))
+    made.pairs = pairs
+    return made
+
+
+def _count_pairs(part: list[tuple]) -> dict:
+    letters = np.frombuffer(b"\0" + b"".join(w + b"\0" for w, _ in part), dtype=np.uint8)
+    times = np.repeat(*np.array([(n, len(w) + 1) for w, n in part], np.int64).reshape(-1, 2).T)
+    sums = np.bincount(letters[:-1].astype(np.int64) << 8 | letters[1:], times, 65_536)
+    found = np.flatnonzero(sums)
+    return {"pair": found, "n": sums[found].astype(np.int64)}
+
+
+def build_vocabulary(docs: DataFrame, text: str = "text") -> tuple[Vocabulary, Spelling]:
+    """The ``WORDS - TAIL`` most frequent words of all documents, and how the others are spelt."""
     def count(part):
         found = Counter()
         for (raw,) in part:
             found.update(raw.lower().split())
         return {"word": list(found), "n": list(found.values())}
 
-    counts = (map_rows(docs.select(utf8(text)), count, "word binary, n long", text_at=0)
-              .groupBy("word").agg(F.sum("n").alias("n")))
-    top = counts.orderBy(F.desc("n"), "word").limit(WORDS - TAIL).collect()
-    return Vocabulary((bytes(r[0]), i) for i, r in enumerate(top))
+    counts = saved(map_rows(docs.select(utf8(text)), count, "word binary, n long", text_at=0)
+                   .groupBy("word").agg(F.sum("n").alias("n")), "fluency")
+    top = [bytes(r[0]) for r in counts.orderBy(F.desc("n"), "word").limit(WORDS - TAIL).collect()]
+    frequent = docs.sparkSession.sparkContext.broadcast(frozenset(top))
+
+    def rare(part):
+        return _count_pairs([(w, n) for w, n in part if w not in frequent.value])
+
+    pairs = np.zeros(65_536)
+    for pair, n in (map_rows(counts, rare, "pair int, n long", text_at=0)
+                    .groupBy("pair").agg(F.sum("n")).collect()):  # at most 65,536 pairs of bytes
+        pairs[pair] = n
+    return Vocabulary((w, i) for i, w in enumerate(top)), Spelling(top, pairs)
+
+
+LEVELS = np.arange(DEPTH)
 
 
 class Network:
-    """Context embeddings, one hidden layer, and the two softmaxes."""
+    """Context embeddings, one hidden layer, and a logistic decision at each node of the tree."""
 
-    SHAPES = {"near": (len(AROUND), WORDS + 1, WIDTH), "classes": (WIDTH + 1, CLASS),
-              "words": (CLASS, WIDTH + 1, CLASS)}
+    SHAPES = {"near": (len(AROUND), WORDS + 1, WIDTH), "nodes": (WORDS, WIDTH + 1)}
 
     def __init__(self, flat: np.ndarray | None = None):
         sizes = [int(np.prod(s)) for s in self.SHAPES.values()]
@@ -77,66 +137,42 @@ class Network:
             flat = np.random.RandomState(5).normal(size=sum(sizes)) * 0.1
         self.flat = np.array(flat, dtype=np.float32)
         parts = np.split(self.flat, np.cumsum(sizes)[:-1])  # views: updates reach ``flat``
-        self.near, self.classes, self.words = (
-            p.reshape(s) for p, s in zip(parts, self.SHAPES.values(), strict=True))
+        self.near, self.nodes = (p.reshape(s) for p, s in zip(parts, self.SHAPES.values(), strict=True))
 
-    def hidden(self, context: np.ndarray) -> np.ndarray:
+    def _forward(self, ids: np.ndarray, context: np.ndarray):
         total = self.near[0][context[0]]
         for k in range(1, len(AROUND)):
             total += self.near[k][context[k]]
-        return np.hstack([np.tanh(total), np.ones((len(total), 1), dtype=np.float32)])
+        h = np.hstack([np.tanh(total), np.ones((len(total), 1), dtype=np.float32)])
+        path = (ids[:, None] + WORDS) >> (DEPTH - LEVELS)  # the root is node 1
+        side = 1 - 2 * ((ids[:, None] >> (DEPTH - 1 - LEVELS)) & 1).astype(np.float32)
+        weights = self.nodes[path]
+        return h, path, side, weights, np.einsum("nd,nld->nl", h, weights) * side
 
     def log_chances(self, ids: np.ndarray, context: np.ndarray) -> np.ndarray:
-        """log P(word | both sides) for every word."""
-        out = np.empty(len(ids), dtype=np.float32)
-        h = self.hidden(context)
-        order = np.argsort(ids // CLASS, kind="stable")
-        h, ids = h[order], ids[order]
-        by_class = _log_chance(h @ self.classes, ids // CLASS)
-        for c, start, end in _runs(ids // CLASS):
-            by_class[start:end] += _log_chance(h[start:end] @ self.words[c], ids[start:end] % CLASS)
-        out[order] = by_class
-        return out
-
-    def learn(self, ids: np.ndarray, context: np.ndarray, rate: float) -> None:
-        """One gradient step on a batch of words."""
-        order = np.argsort(ids // CLASS, kind="stable")
+        """log P(entry | both sides) for every word."""
+        return -np.logaddexp(0, -self._forward(ids, context)[-1]).sum(axis=1)
+
+    def learn(self, ids: np.ndarray, context: np.ndarray, rate: float) -> float:
+        """One gradient step on a batch of words; returns their log-likelihood before it."""
+        order = np.argsort(ids, kind="stable")  # words below one node are then neighbours
         ids, context = ids[order], context[:, order]
-        h, rows = self.hidden(context), np.arange(len(ids))
-        wrong = _softmax(h @ self.classes)
-        wrong[rows, ids // CLASS] -= 1
-        back = wrong @ self.classes.T
-        self.classes -= rate / len(ids) * (h.T @ wrong)
-        for c, start, end in _runs(ids // CLASS):
-            part = h[start:end]
-            wrong = _softmax(part @ self.words[c])
-            wrong[np.arange(end - start), ids[start:end] % CLASS] -= 1
-            back[start:end] += wrong @ self.words[c].T
-            self.words[c] -= rate / max(32, end - start) * (part.T @ wrong)
-        back = back[:, :WIDTH] * (1 - h[:, :WIDTH] ** 2)
+        h, path, side, weights, margin = self._forward(ids, context)
+        right = 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
+        push = side * (1 - right)
+        back = np.einsum("nl,nld->nd", push, weights)[:, :WIDTH] * (1 - h[:, :WIDTH] ** 2)
+        for level in range(DEPTH):
+            at = path[:, level]
+            starts = np.flatnonzero(np.diff(at, prepend=-1))
+            seen = np.diff(starts, append=len(at))
+            sums = np.add.reduceat(push[:, level, None] * h, starts, axis=0)
+            self.nodes[at[starts]] += rate * sums / np.maximum(16, seen)[:, None].astype(np.float32)
         for k in range(len(AROUND)):
-            at, where, seen = np.unique(context[k], return_inverse=True, return_counts=True)
-            by_word = np.argsort(where, kind="stable")
-            sums = np.add.reduceat(back[by_word], np.cumsum(seen) - seen, axis=0)
-            self.near[k][at] -= rate * sums / np.maximum(8, seen)[:, None].astype(np.float32)
-
-
-# The network keeps its outputs far from where the exponential overflows.
-def _softmax(x: np.ndarray) -> np.ndarray:
-    np.exp(np.minimum(x, 60, out=x), out=x)
-    x /= x.sum(axis=1, keepdims=True)
-    return x
-
-
-def _log_chance(x: np.ndarray, at: np.ndarray) -> np.ndarray:
-    chosen = np.minimum(x[np.arange(len(x)), at], 60)
-    return chosen - np.log(np.exp(np.minimum(x, 60, out=x), out=x) @ np.ones(x.shape[1], x.dtype))
-
-
-def _runs(sorted_values: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    starts = np.flatnonzero(np.diff(sorted_values, prepend=-1))
-    for start, end in zip(starts, [*starts[1:], len(sorted_values)], strict=True):
-        yield int(sorted_values[start]), int(start), int(end)
+            seen = np.bincount(context[k], minlength=WORDS + 1)
+            scale = rate / np.maximum(8, seen)
+            for d in range(WIDTH):
+                self.near[k][:, d] += scale * np.bincount(context[k], back[:, d], WORDS + 1)
+        return float(np.log(right).sum())
 
 
 def in_context(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -147,9 +183,12 @@ def in_context(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return joined[at], np.stack([joined[at + k] for k in AROUND])
 
 
-def train_round(docs: DataFrame, network: Network, vocabulary: Vocabulary, seed: int,
-                share: float = 0.1, rate: float = 0.5, trainers: int = 4096) -> Network:
-    """Weights averaged over tasks that each learn from all of their documents.
+def train_round(docs: DataFrame, network: Network, vocabulary: Vocabulary,
+                rate: float = 0.5, trainers: int = 4096) -> tuple[Network, float, float]:
+    """Weights averaged over tasks that each learn from all words of their documents.
+
+    Also returns the likelihood per word, before learning from it, in the first and
+    in the second half of the tasks' batches.
 
     At most ``trainers`` tasks learn at a time, each from as many input splits
     as it takes.  Their weights meet in blocks, so no task holds more than a
@@ -159,33 +198,36 @@ def train_round(docs: DataFrame, network: Network, vocabulary: Vocabulary, seed:
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         flat, words = sent.value
-        own, draw, seen, held, size = Network(flat), np.random.RandomState(seed), 0, [], 0
+        own, steps, held, size = Network(flat), [], [], 0
 
         def step():
-            nonlocal seen, held, size
-            ids, context = (np.concatenate(x, axis=-1) for x in zip(*held, strict=True))
-            for at in range(0, len(ids), 4096):
-                own.learn(ids[at:at + 4096], context[:, at:at + 4096], rate)
-            seen, held, size = seen + len(ids), [], 0
+            nonlocal held, size
+            ids, context = in_context(held)
+            for at in range(0, len(ids), BATCH):
+                part = ids[at:at + BATCH]
+                steps.append((len(part), own.learn(part, context[:, at:at + BATCH], rate)))
+            held, size = [], 0
 
         for batch in batches:
             for raw in batch.column(0):
-                text = words.numbers(raw.as_py())
+                text = words.numbers(raw.as_py().lower().split())
                 if len(text):
-                    ids, context = in_context([text])
-                    chosen = np.flatnonzero(draw.random_sample(len(ids)) < share)
-                    held.append((ids[chosen], context[:, chosen]))
-                    size += len(chosen)
-                    if size >= 20_000:
+                    held.append(text)
+                    size += len(text)
+                    if size >= 5 * BATCH:
                         step()
         if size:
             step()
-        if seen:
+        if steps:
             blocks = range(0, len(own.flat), BLOCK)
+            half = len(steps) // 2
+            halves = [float(x) for part in (steps[:half], steps[half:])
+                      for x in (sum(n for n, _ in part), sum(v for _, v in part))]
             yield pa.RecordBatch.from_arrays([
-                pa.array([at // BLOCK for at in blocks], pa.int32()),
-                pa.array([seen] * len(blocks), pa.int64()),
-                pa.array([own.flat[at:at + BLOCK].tobytes() for at in blocks])], LEARNED)
+                pa.array([-1] + [at // BLOCK for at in blocks], pa.int32()),
+                pa.array([sum(n for n, _ in steps)] * (len(blocks) + 1), pa.int64()),
+                pa.array([np.array(halves).tobytes()]
+                         + [own.flat[at:at + BLOCK].tobytes() for at in blocks])], LEARNED)
 
     def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, list] = {}
@@ -193,44 +235,71 @@ def train_round(docs: DataFrame, network: Network, vocabulary: Vocabulary, seed:
             for block, n, raw in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 held = sums.setdefault(block, [0, 0.0])
                 held[0] += n
-                held[1] = held[1] + n * np.frombuffer(raw, dtype=np.float32).astype(np.float64)
+                if block < 0:  # likelihoods are summed, weights averaged
+                    held[1] = held[1] + np.frombuffer(raw)
+                else:
+                    held[1] = held[1] + n * np.frombuffer(raw, dtype=np.float32).astype(np.float64)
         if sums:
             yield pa.RecordBatch.from_arrays([
                 pa.array(list(sums), pa.int32()), pa.array([n for n, _ in sums.values()]),
-                pa.array([(x / n).astype(np.float32).tobytes() for n, x in sums.values()])], LEARNED)
+                pa.array([x.tobytes() if block < 0 else (x / n).astype(np.float32).tobytes()
+                          for block, (n, x) in sums.items()])], LEARNED)
 
     schema = "block int, n long, weights binary"
     learned = docs.select(utf8("text")).coalesce(trainers).mapInArrow(learn, schema)
     merged = (learned.repartition("block").sortWithinPartitions("block", "n", "weights")
               .mapInArrow(average, schema))
-    blocks = dict((r[0], r[2]) for r in merged.collect())  # the size of one network
-    return Network(np.frombuffer(b"".join(bytes(blocks[k]) for k in sorted(blocks)),
-                                 dtype=np.float32)) if blocks else network
+    blocks = {r[0]: bytes(r[2]) for r in merged.collect()}  # the size of one network
+    if not blocks:
+        return network, 0.0, 0.0
+    n1, early, n2, late = np.frombuffer(blocks.pop(-1))
+    flat = np.frombuffer(b"".join(blocks[k] for k in sorted(blocks)), dtype=np.float32)
+    return Network(flat), early / n1 if n1 else -np.inf, late / n2
 
 
 LEARNED = ["block", "n", "weights"]
 
 
-def score_fluency(docs: DataFrame, rounds: int = 1) -> DataFrame:
+def train(docs: DataFrame, vocabulary: Vocabulary, least_gain: float = 0.05,
+          rounds: int = 20) -> Network:
+    """Rounds over all words until likelihood per word rises by less than ``least_gain``.
+
+    The first round compares its two halves, later ones their second half with that of the
+    round before.  ``rounds`` bounds them.
+    """
+    network, before = Network(), None
+    for _ in range(rounds):
+        network, early, late = train_round(docs, network, vocabulary)
+        if late - (early if before is None else before) < least_gain:
+            break
+        before = late
+    return network
+
+
+def score_fluency(docs: DataFrame) -> DataFrame:
     """(doc_id, n_words, log_likelihood, per_word) of every row, after training on all rows.
 
-    A text without words has likelihood 0 and no value per word.
+    A text without words has likelihood 0 and no value per word.  An empty table gives no rows.
     """
-    vocabulary, network = build_vocabulary(docs), Network()
-    for seed in range(rounds):
-        network = train_round(docs, network, vocabulary, seed)
-    sent = docs.sparkSession.sparkContext.broadcast((network.flat, vocabulary))
+    vocabulary, spelling = build_vocabulary(docs)
+    network = train(docs, vocabulary)
+    sent = docs.sparkSession.sparkContext.broadcast((network.flat, vocabulary, spelling))
 
     def score(part):
-        flat, words = sent.value
-        own, texts = Network(flat), [words.numbers(r[1]) for r in part]
+        flat, numbers, spelt = sent.value
+        own, texts, sums = Network(flat), [], []
+        for _, raw in part:
+            words = raw.lower().split()
+            texts.append(numbers.numbers(words))
+            sums.append(spelt.total(words))
         ids, context = in_context(texts)
         chances = np.concatenate([np.zeros(0)] + [
-            own.log_chances(ids[at:at + 16_384], context[:, at:at + 16_384]).astype(np.float64)
-            for at in range(0, len(ids), 16_384)])
+            own.log_chances(ids[at:at + BATCH], context[:, at:at + BATCH]).astype(np.float64)
+            for at in range(0, len(ids), BATCH)])
         ends = np.cumsum([len(t) for t in texts])
         total = np.concatenate([[0.0], np.cumsum(chances)])
-        sums = [float(total[e] - total[e - len(t)]) for e, t in zip(ends, texts, strict=True)]
+        sums = [float(s + total[e] - total[e - len(t)])
+                for s, e, t in zip(sums, ends, texts, strict=True)]
         return {"doc_id": [r[0] for r in part], "n_words": [len(t) for t in texts],
                 "log_likelihood": sums,
                 "per_word": [s / len(t) if len(t) else None for s, t in zip(sums, texts, strict=True)]}
