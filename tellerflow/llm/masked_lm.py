@@ -38,6 +38,7 @@ AROUND = (-2, -1, 1, 2)
 WIDTH = 16
 EDGE = WORDS  # stands for positions before and after the text
 BLOCK, BATCH = 16_384, 4096
+SLICE = 512  # words whose weights fit a processor's cache
 KEPT = 300_000  # rare words that a task remembers
 
 
@@ -123,7 +124,7 @@ def build_vocabulary(docs: DataFrame, text: str = "text") -> tuple[Vocabulary, S
     return Vocabulary((w, i) for i, w in enumerate(top)), Spelling(top, pairs)
 
 
-LEVELS = np.arange(DEPTH)
+LEVELS = np.arange(DEPTH, dtype=np.int32)
 
 
 class Network:
@@ -157,12 +158,18 @@ class Network:
         """One gradient step on a batch of words; returns their log-likelihood before it."""
         order = np.argsort(ids, kind="stable")  # words below one node are then neighbours
         ids, context = ids[order], context[:, order]
-        h, path, side, weights, margin = self._forward(ids, context)
-        right = 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
-        push = side * (1 - right)
-        back = np.einsum("nl,nld->nd", push, weights)[:, :WIDTH] * (1 - h[:, :WIDTH] ** 2)
+        n, chance = len(ids), 0.0
+        h, push = np.empty((n, WIDTH + 1), np.float32), np.empty((n, DEPTH), np.float32)
+        back = np.empty((n, WIDTH), np.float32)
+        for part in (slice(at, at + SLICE) for at in range(0, n, SLICE)):
+            h[part], _, side, weights, margin = self._forward(ids[part], context[:, part])
+            right = 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
+            chance += float(np.log(right).sum())
+            push[part] = side * (1 - right)
+            back[part] = np.einsum("nl,nld->nd", push[part], weights)[:, :WIDTH]
+        back *= 1 - h[:, :WIDTH] ** 2
         for level in range(DEPTH):
-            at = path[:, level]
+            at = (ids + WORDS) >> (DEPTH - level)
             starts = np.flatnonzero(np.diff(at, prepend=-1))
             seen = np.diff(starts, append=len(at))
             sums = np.add.reduceat(push[:, level, None] * h, starts, axis=0)
@@ -172,7 +179,7 @@ class Network:
             scale = rate / np.maximum(8, seen)
             for d in range(WIDTH):
                 self.near[k][:, d] += scale * np.bincount(context[k], back[:, d], WORDS + 1)
-        return float(np.log(right).sum())
+        return chance
 
 
 def in_context(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
