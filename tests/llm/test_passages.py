@@ -61,6 +61,20 @@ def test_recall_of_edited_passages(spark):
     assert got <= one_by_one and len(got) >= 0.95 * len(one_by_one) > 500
 
 
+def test_edited_copies_are_found_behind_texts_that_quote_parts(spark):
+    draw, docs = random.Random(4), []
+    for trial in range(30):
+        shared = fresh(draw, 60)
+        docs += [fresh(draw, 20) + shared, shared[:30] + fresh(draw, 1) + shared[31:] + fresh(draw, 20)]
+    for i in range(0, 60, 2):
+        for at in range(34):  # too short to be passages themselves
+            docs.append(fresh(draw, 30) + docs[i][20 + at % 17:64 + at % 17] + fresh(draw, 30))
+    df = spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], "doc_id long, text string")
+    groups = {r.doc_id: r.group_id for r in passages.repeated_passages(df).collect()}
+    assert set(groups) <= set(range(60))
+    assert sum(groups.get(i + 1) == i for i in range(0, 60, 2)) >= 28
+
+
 def test_long_text_of_one_repeated_word_ends(spark):
     docs = [(1, "so " * 30_000), (2, "so " * 200 + "it ends"), (3, "a short one"), (None, None)]
     rows = passages.repeated_passages(
