@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from tellerflow import schemas as S
 from tellerflow.functions import columns as C
-from tellerflow.operators.keys import assert_empty, stage_by_key, upsert_by_key
+from tellerflow.operators.keys import stage_by_key, upsert_by_key
 from tellerflow.operators.sequences import best_window, window_counts
 from tellerflow.sources import store
 from tellerflow.streaming.state import SegmentTable, VersionedTable
@@ -113,10 +113,12 @@ def stage_micro_batch(table: SegmentTable, batch: DataFrame, batch_id: int,
     blocks = {r[0] for r in batch.select(_id_block()).distinct().collect()}  # a number per block
     old = table.read(batch_id, blocks).select("transaction_id", F.col("_row_hash").alias("_old"))
     j = rows.join(old, "transaction_id", "left")
-    assert_empty(j.filter(F.col("_old").isNotNull() & (F.col("_old") != F.col("_row_hash")))
-                 .select("transaction_id"),
-                 "stg_transactions: key arrived again with a different row")
-    table.append(j.filter(F.col("_old").isNull()).drop("_old"), batch_id)
+    # The check is part of the filter, so that the rows are joined once, while they are written.
+    changed = C.fail(F.concat(F.lit("stg_transactions: key arrived again with a different row: "),
+                              F.col("transaction_id").cast("string")))
+    new = (F.when(F.col("_old").isNull(), True)
+           .when(F.col("_old") != F.col("_row_hash"), changed.cast("boolean")).otherwise(False))
+    table.append(j.filter(new).drop("_old"), batch_id)
     table.compact(batch_id, merge_after)
 
 

@@ -108,3 +108,18 @@ def test_a_micro_batch_reads_only_the_blocks_of_ids_it_touches(spark, sf0001, sc
     assert as_bag(kept.collect()) == as_bag(want.collect())
     with pytest.raises(Exception):
         ST.stage_micro_batch(table, tx.filter("transaction_id < 10"), 2)
+
+
+def test_a_micro_batch_is_computed_once_to_check_and_write_it(spark, sf0001, scratch):
+    tx = read_feed(spark, sf0001, S.TRANSACTIONS).dropDuplicates().limit(50)
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        computed.add(1)
+        return row
+
+    batch = spark.createDataFrame(spark.sparkContext.parallelize(tx.collect(), 1).map(counted), tx.schema)
+    table = ST.staging_table(spark, scratch)
+    ST.stage_micro_batch(table, batch, 0)
+    assert table.read().count() == 50
+    assert computed.value == 100  # once more to list the blocks of ids
