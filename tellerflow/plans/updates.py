@@ -11,10 +11,16 @@ batch.
 Progress is durable: state folders are named after the last batch they
 contain and are committed only after the write succeeds, so a restart
 resumes from the newest committed state and never skips or reorders a batch.
+The first state holds the whole table.  Each later one holds only the
+corrections of its batches, and its marker lists the folders that make up the
+table, which readers merge.  After ``STATES_PER_TABLE`` of them the table is
+written in whole again.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +28,7 @@ from tellerflow.operators.keys import stage_by_key, upsert_by_key
 from tellerflow.sources import store
 
 _PREFIX = "applied"
+STATES_PER_TABLE = 32
 
 
 def state_name(root: str, batch: int) -> str:
@@ -43,11 +50,36 @@ def last_applied(spark: SparkSession, root: str) -> tuple[int, str] | None:
 
 def net_corrections(updates: DataFrame) -> DataFrame:
     """Per transaction_id, the status of the highest batch naming it."""
+    return corrections_of(updates).select("transaction_id", "status")
+
+
+def corrections_of(updates: DataFrame) -> DataFrame:
+    """Per transaction_id, the number and the status of the highest batch naming it."""
     one = stage_by_key(updates.select("batch_no", "transaction_id", "status"),
                        ["batch_no", "transaction_id"], "transaction_updates")
-    best = one.groupBy("transaction_id").agg(
-        F.max(F.struct("batch_no", "status")).alias("_last"))
-    return best.select("transaction_id", F.col("_last.status").alias("status"))
+    return _highest(one)
+
+
+def _highest(corrections: DataFrame) -> DataFrame:
+    """Per transaction_id, the correction of the highest batch."""
+    best = corrections.groupBy("transaction_id").agg(F.max(F.struct("batch_no", "status")).alias("_last"))
+    return best.select("transaction_id", "_last.*")
+
+
+def _folders(spark: SparkSession, state: str) -> list[str]:
+    """The folders that make up a committed state: a whole table, then later corrections."""
+    note = store.Files(spark, state).read_text(f"{state}/{store.COMMITTED}")
+    root = state.rsplit("/", 1)[0]
+    return [f"{root}/{name}" for name in json.loads(note)] if note.startswith("[") else [state]
+
+
+def _table(spark: SparkSession, folders: list[str]) -> DataFrame:
+    whole, *later = folders
+    rows = store.spark_read(spark, whole)
+    if not later:
+        return rows
+    corrections = _highest(spark.read.parquet(*later)).select("transaction_id", "status")
+    return upsert_by_key(rows, corrections, "transaction_id")
 
 
 def apply_transaction_updates(spark: SparkSession, staged_tx: DataFrame, updates: DataFrame,
@@ -56,7 +88,7 @@ def apply_transaction_updates(spark: SparkSession, staged_tx: DataFrame, updates
     """Apply every pending batch (up to ``through_batch``) and return the staging table."""
     state = last_applied(spark, root)
     done = state[0] if state else None
-    current = store.spark_read(spark, state[1]) if state else staged_tx
+    folders = _folders(spark, state[1]) if state else []
     pending = updates.filter(F.col("batch_no").isNotNull())
     if done is not None:
         pending = pending.filter(F.col("batch_no") > done)
@@ -65,15 +97,20 @@ def apply_transaction_updates(spark: SparkSession, staged_tx: DataFrame, updates
     # The distinct batch numbers: one small row per batch.
     batches = sorted(r["batch_no"] for r in pending.select("batch_no").distinct().collect())
     if not batches:
-        return current
+        return _table(spark, folders) if folders else staged_tx
     steps = [[b] for b in batches] if per_batch else [batches]
     for step in steps:
-        corrections = net_corrections(pending.filter(F.col("batch_no").isin(step)))
+        batch = pending.filter(F.col("batch_no").isin(step))
         out = state_name(root, step[-1])
-        upsert_by_key(current, corrections, "transaction_id").write.parquet(out)
-        store.commit(spark, out, f"batches {step[0]}..{step[-1]}")
-        current = store.spark_read(spark, out)
-    return current
+        if 0 < len(folders) < STATES_PER_TABLE:
+            corrections_of(batch).write.parquet(out)
+            folders = [*folders, out]
+        else:
+            current = _table(spark, folders) if folders else staged_tx
+            upsert_by_key(current, net_corrections(batch), "transaction_id").write.parquet(out)
+            folders = [out]
+        store.commit(spark, out, json.dumps([f.rsplit("/", 1)[1] for f in folders]))
+    return _table(spark, folders)
 
 
 # The expected rows as DuckDB SQL over the raw feeds: the staging table after every batch.

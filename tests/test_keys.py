@@ -90,6 +90,17 @@ def test_bounded_broadcast_only_under_the_bound(spark):
     assert F is not None
 
 
+def test_staged_rows_join_on_their_key_without_another_shuffle(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (None, "c")], "k long, a string")
+    other = spark.createDataFrame([(1, 5), (2, 6)], "k long, n long")
+    staged = stage_by_key(rows, "k", "stg_t")
+    plan = staged.hint("merge").join(other, "k")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+    # An inner join drops NULL keys, but only after they were found.
+    with pytest.raises(Exception, match="NULL key"):
+        staged.join(other, "k").collect()
+
+
 def test_skew_aware_join_equals_a_plain_join(spark):
     from tellerflow.operators.keys import skew_aware_join
     # A made-up hot key holding a third of the rows.

@@ -102,6 +102,23 @@ def test_updates_collapsed_equals_batch_by_batch_and_resume(spark, sf0001, scrat
     assert as_bag(again.collect()) == collapsed
 
 
+def test_later_batches_store_only_their_corrections(spark, scratch, monkeypatch):
+    staged = spark.createDataFrame([(i, f"T{i}", "PENDING") for i in range(100)],
+                                   "transaction_id long, transaction_code string, status string")
+    updates = spark.createDataFrame(
+        [(1, 1, "FAILED"), (2, 1, "SUCCESS"), (2, 2, None), (3, 500, "FAILED"), (4, 2, "SUCCESS")],
+        "batch_no int, transaction_id long, status string")
+    expected = {i: "PENDING" for i in range(100)} | {1: "SUCCESS", 2: "SUCCESS", 500: "FAILED"}
+    for per_table in (32, 2):
+        monkeypatch.setattr(U, "STATES_PER_TABLE", per_table)
+        root = f"{scratch}/{per_table}"
+        for last in (2, 4):  # a first run, and one that goes on from its state
+            got = U.apply_transaction_updates(spark, staged, updates, root, last, per_batch=True)
+        assert {r.transaction_id: r.status for r in got.collect()} == expected
+        rows = [spark.read.parquet(s).count() for s in store.committed_runs(spark, root, "applied")]
+        assert rows == ([100, 2, 1, 1] if per_table == 32 else [100, 2, 101, 1])
+
+
 def test_ingest_csv_stages_a_text_feed(spark, scratch):
     # Made-up branch feed for the test, with a repeated line.
     path = f"{scratch}/branches.csv"
