@@ -68,7 +68,8 @@ def average_daily_balance(fact: DataFrame, through: dt.date) -> DataFrame:
     A day's balance is the one stored with the last successful transaction that day or earlier.
     An account starts with its first such transaction; later months without any are included.
     Transactions shrink to one balance per account and day before anything is ordered, so an
-    account's history is at most as long as the calendar.
+    account's history is at most as long as the calendar.  Ordered once by account, month and
+    day, it is then read as a stream, so a task does not hold the months of all its accounts.
     """
     end = F.last_day(F.lit(through))
     daily = (fact.filter(C.is_status("status", "SUCCESS") & F.col("account_id").isNotNull()
@@ -77,18 +78,37 @@ def average_daily_balance(fact: DataFrame, through: dt.date) -> DataFrame:
              .agg(F.max_by("balance_after", F.struct("transaction_at", "transaction_id")).alias("balance"))
              .select("account_id", C.key_to_date("date_id").alias("day"), "balance")
              .filter(F.col("day") <= end))
-    following = F.lead("day").over(Window.partitionBy("account_id").orderBy("day"))
-    held = daily.withColumn("until", F.coalesce(F.date_sub(following, 1), end))
-    months = F.explode(F.sequence(F.trunc("day", "month"), F.trunc("until", "month"),
-                                  F.expr("interval 1 month")))
-    first, last = F.greatest("day", "month"), F.least("until", F.last_day("month"))
-    return (held.withColumn("month", months)
-            .select("account_id", "month", "balance", first.alias("day"),
-                    (F.datediff(last, first) + 1).alias("days"))
-            .groupBy("account_id", "month")
-            .agg(F.sum("days").cast("int").alias("days"),
-                 F.sum(F.col("balance") * F.col("days")).alias("total"),
-                 F.min("balance").alias("min_balance"), F.max_by("balance", "day").alias("end_balance"))
-            .select("account_id", F.year("month").alias("year"), F.month("month").alias("month"), "days",
-                    (F.col("total").cast("double") / F.col("days")).alias("avg_balance"),
-                    "min_balance", "end_balance"))
+    account = Window.partitionBy("account_id").orderBy("month", "day")
+    in_month = Window.partitionBy("account_id", "month").orderBy("day")
+    whole_month = in_month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    held = (daily.withColumn("month", F.trunc("day", "month"))
+            .select("*", F.lead("day").over(account).alias("following"),
+                    F.lag("balance").over(account).alias("before"),
+                    F.lag("month").over(account).alias("month_before"))
+            .withColumn("until", F.coalesce(F.date_sub("following", 1), end)))
+    days = F.datediff(F.least("until", F.last_day("month")), "day") + 1
+    # Days at the start of the month on which an earlier month's balance still holds.
+    carried = F.when(F.col("month_before") < F.col("month"), F.datediff("day", "month")).otherwise(0)
+    active = (held.select("account_id", "month", "day", "balance", "until", (days + carried).alias("days"),
+                          (F.col("balance") * days + F.coalesce(F.col("before") * carried, F.lit(0)))
+                          .alias("total"),
+                          F.least("balance", F.when(carried > 0, F.col("before"))).alias("lowest"))
+              .select("account_id", "month", "balance", "until",
+                      F.sum("days").over(whole_month).alias("days"),
+                      F.sum("total").over(whole_month).alias("total"),
+                      F.min("lowest").over(whole_month).alias("min_balance"),
+                      F.lead("day").over(in_month).isNull().alias("is_last"))
+              .filter("is_last"))
+    # The month's last balance fills the quiet months up to the next transaction's.
+    quiet_until = F.when(F.col("until") < F.last_day("until"), F.add_months(F.trunc("until", "month"), -1)) \
+        .otherwise(F.trunc("until", "month"))
+    months = F.explode(F.sequence("month", F.greatest("month", quiet_until), F.expr("interval 1 month")))
+    is_active, length = F.col("at") == F.col("month"), F.dayofmonth(F.last_day("at"))
+    total = F.when(is_active, F.col("total")).otherwise(F.col("balance") * length)
+    return (active.withColumn("at", months)
+            .withColumn("held", F.when(is_active, F.col("days")).otherwise(length).cast("int"))
+            .select("account_id", F.year("at").alias("year"), F.month("at").alias("month"),
+                    F.col("held").alias("days"),
+                    (total.cast("double") / F.col("held")).alias("avg_balance"),
+                    F.when(is_active, F.col("min_balance")).otherwise(F.col("balance")).alias("min_balance"),
+                    F.col("balance").alias("end_balance")))

@@ -95,3 +95,10 @@ def test_outcomes_and_a_report_that_differs(spark, scratch, sf0001):
     half = read_feed(spark, sf0001, TRANSACTIONS).filter("transaction_id % 2 = 0")
     with pytest.raises(ValueError, match="was traced into it"):
         RN.reconcile_reports(spark, half, built, scratch)
+
+
+def test_daily_balances_are_not_held_per_month(spark):
+    fact = fact_of(spark, [(1, 1, 20240131, "10:00:00", "DEBIT", "5", "7", "SUCCESS")])
+    plan = ME.average_daily_balance(fact, dt.date(2025, 12, 31))._jdf.queryExecution().executedPlan().toString()
+    above = plan[:plan.rindex("Window [")]
+    assert "Aggregate" not in above and "Exchange" not in above and "Sort [" not in above
