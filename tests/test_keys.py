@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tellerflow.operators.keys import (bounded_broadcast, key_violations, orphans,
-                                       stage_by_key, upsert_by_key)
+                                       relation_orphans, some_rows, stage_by_key, upsert_by_key)
 
 SCHEMA = "k long, a string, b string"
 
@@ -90,6 +90,19 @@ def test_bounded_broadcast_only_under_the_bound(spark):
     assert F is not None
 
 
+def test_orphans_of_whole_number_keys_are_compared_as_numbers(spark):
+    child = spark.createDataFrame([(1, 7, "x"), (3, 7, "y"), (3, None, None)], "a long, b int, c string")
+    parent = spark.createDataFrame([(1, "x"), (2, "z")], "id int, name string")
+    relations = [("a", "a", parent, "id"), ("b", "b", parent, "id")]
+    found = relation_orphans(child, relations)
+    assert sorted(map(tuple, some_rows(found))) == [("a", "3", 2), ("b", "7", 2)]
+    assert len(some_rows(found, 1)) == 1 and some_rows(found.filter("row_count > 2")) == []
+    joined = found._jdf.queryExecution().optimizedPlan().toString().split("Join LeftAnti")[1]
+    assert "as string" not in joined
+    mixed = relation_orphans(child, [*relations, ("c", "c", parent, "name")])
+    assert sorted(map(tuple, mixed.collect())) == [("a", "3", 2), ("b", "7", 2), ("c", "y", 1)]
+
+
 def test_staged_rows_join_on_their_key_without_another_shuffle(spark):
     rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (None, "c")], "k long, a string")
     other = spark.createDataFrame([(1, 5), (2, 6)], "k long, n long")
