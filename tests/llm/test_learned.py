@@ -69,6 +69,44 @@ def test_network_learns_what_its_likelihood_says():
     assert network.log_chances(ids, context).sum() > first
 
 
+def test_step_of_learning_equals_one_taken_word_by_word():
+    np = masked_lm.np
+    ids = np.random.RandomState(2).choice([0, 1, 63, 64, 700, 4095], 200).astype("int32")
+    ids, context = masked_lm.in_context([ids[:90], ids[90:]])
+    network, start = masked_lm.Network(), masked_lm.Network()
+    near, nodes = np.zeros(start.near.shape), np.zeros(start.nodes.shape)
+    seen, beside, total = np.zeros(len(nodes)), np.zeros(near.shape[:2]), 0.0
+    for word, around in zip(ids, context.T):
+        h = np.append(np.tanh(sum(start.near[k][c] for k, c in enumerate(around))), 1)
+        back = np.zeros(len(h))
+        for level in range(masked_lm.DEPTH):
+            node = (word + masked_lm.WORDS) >> (masked_lm.DEPTH - level)
+            side = 1 - 2 * (word >> (masked_lm.DEPTH - 1 - level) & 1)
+            right = 1 / (1 + np.exp(-side * (h @ start.nodes[node])))
+            total += np.log(right)
+            nodes[node] += side * (1 - right) * h
+            back += side * (1 - right) * start.nodes[node]
+            seen[node] += 1
+        for k, c in enumerate(around):
+            near[k, c] += (back * (1 - h ** 2))[:-1]
+            beside[k, c] += 1
+    assert abs(start.log_chances(ids, context).sum() - total) < 0.01
+    assert abs(network.learn(ids, context, 0.5) - total) < 0.01
+    assert np.allclose(network.nodes, start.nodes + 0.5 * nodes / np.maximum(16, seen)[:, None], atol=1e-5)
+    assert np.allclose(network.near, start.near + 0.5 * near / np.maximum(8, beside)[..., None], atol=1e-5)
+
+
+def test_texts_are_turned_into_numbers_once(spark):
+    words = [f"w{i:04}" for i in range(masked_lm.WORDS - masked_lm.TAIL)]
+    docs = [(1, " ".join(words * 2)), (2, "W0003 zz w0001"), (3, None), (None, "zz")]
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    rows = {r.doc_id: r for r in masked_lm.encoded(df, masked_lm.build_vocabulary(df)).collect()}
+    ids = masked_lm.np.frombuffer(rows[2].ids, dtype="uint16")
+    assert ids[::2].tolist() == [1, 0] and ids[1] >= masked_lm.WORDS - masked_lm.TAIL
+    assert rows[1].spelling == 0 and rows[2].spelling == rows[None].spelling < 0
+    assert len(rows[1].ids) == 4 * len(words) and rows[3].ids == b"" and rows[3].spelling == 0
+
+
 def test_passages_are_found_where_they_stand(spark):
     draw = random.Random(8)
     fresh = lambda n: " ".join(f"w{draw.getrandbits(40)}" for _ in range(n))
