@@ -75,6 +75,15 @@ def test_edited_copies_are_found_behind_texts_that_quote_parts(spark):
     assert sum(groups.get(i + 1) == i for i in range(0, 60, 2)) >= 28
 
 
+def test_marks_keep_every_marked_value_and_few_others(spark):
+    draw = random.Random(5)
+    values = [draw.getrandbits(64) - (1 << 63) for _ in range(2000)] + [0, -1]
+    df = spark.createDataFrame([(v,) for v in values[::2] * 2], "value long")
+    held = passages.marked(passages.marks(df, "value"), np.array(values))
+    assert held[::2].all() and held[1::2].sum() < 5
+    assert not passages.marked(passages.marks(df.limit(0), "value"), np.array(values)).any()
+
+
 def test_long_text_of_one_repeated_word_ends(spark):
     docs = [(1, "so " * 30_000), (2, "so " * 200 + "it ends"), (3, "a short one"), (None, None)]
     rows = passages.repeated_passages(
